@@ -106,19 +106,21 @@ def upsert_batches_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, target)
 
 
-# Reference SQL: dates the batches carry hold the newest row per key over stored plus new
-# rows; other dates keep their stored rows as they are.
-UPSERT_RESULT_SQL = """
-WITH touched AS (SELECT DISTINCT basDt FROM quote_batches),
-flag AS (SELECT bool_or(basDt IS NULL) AS null_touched FROM touched),
+def upsert_result_sql(history: str, batch: str) -> str:
+    """Reference SQL of a merge: dates the batch carries hold the newest row per key over
+    stored plus new rows; other dates keep their stored rows as they are."""
+    return f"""
+WITH new_rows AS ({batch}),
+touched AS (SELECT DISTINCT basDt FROM new_rows),
+flag AS (SELECT coalesce(bool_or(basDt IS NULL), FALSE) AS null_touched FROM touched),
 hist AS (
   SELECT h.*, CASE WHEN h.basDt IS NULL THEN f.null_touched
                    ELSE h.basDt IN (SELECT basDt FROM touched WHERE basDt IS NOT NULL) END AS hit
-  FROM quote_history h, flag f),
+  FROM ({history}) h, flag f),
 merged AS (
   SELECT * FROM (
     SELECT * EXCLUDE (hit) FROM hist WHERE hit
-    UNION ALL SELECT * FROM quote_batches)
+    UNION ALL SELECT * FROM new_rows)
   QUALIFY row_number() OVER (
     PARTITION BY basDt, itmsNm, mrktCtg
     ORDER BY "update" DESC NULLS LAST, clpr DESC NULLS LAST, vs DESC NULLS LAST,
@@ -131,6 +133,9 @@ SELECT * EXCLUDE (hit) FROM hist WHERE NOT hit
 """
 
 
+UPSERT_RESULT_SQL = upsert_result_sql("SELECT * FROM quote_history", "SELECT * FROM quote_batches")
+
+
 def runs_in_order(batches: DataFrame) -> list[dt.datetime | None]:
     """Distinct run stamps in increasing order, null (unstamped rows) last.
 
