@@ -136,23 +136,28 @@ SELECT * EXCLUDE (hit) FROM hist WHERE NOT hit
 UPSERT_RESULT_SQL = upsert_result_sql("SELECT * FROM quote_history", "SELECT * FROM quote_batches")
 
 
-def runs_in_order(batches: DataFrame) -> list[dt.datetime | None]:
-    """Distinct run stamps in increasing order, null (unstamped rows) last.
+def runs_in_order(batches: DataFrame) -> list[tuple[dt.datetime | None, list[dt.date | None]]]:
+    """Each run stamp with the business dates it carries, oldest run first, null last.
 
-    One value per load run: bounded by the schedule, not by the data volume.
+    One aggregation gives every run's dates; its size is runs times dates, bounded by
+    the load schedule and calendar, not by the data volume.
     """
-    stamps = [r[0] for r in batches.select("update").distinct().collect()]
-    return sorted([s for s in stamps if s is not None]) + [s for s in stamps if s is None]
+    pairs = batches.select("update", "basDt").distinct().collect()
+    runs: dict = {}
+    for stamp, date in pairs:
+        runs.setdefault(stamp, []).append(date)
+    stamps = sorted(s for s in runs if s is not None) + [s for s in runs if s is None]
+    return [(s, runs[s]) for s in stamps]
 
 
 def sequential_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stamped run merged into stored history one at a time, oldest first."""
     _, batches = _tables(spark, tables_dir)
     target = stored_history(spark, tables_dir, "sequential")
-    for stamp in runs_in_order(batches):
+    for stamp, dates in runs_in_order(batches):
         run = batches.where(F.col("update").isNull() if stamp is None
                             else F.col("update") == F.lit(stamp))
-        upsert(spark, run, target)
+        upsert(spark, run, target, dates=dates)
     return read_history(spark, target)
 
 

@@ -82,6 +82,25 @@ def dates_filter(dates: Sequence[dt.date | None], column: str = PARTITION_COLUMN
     return cond
 
 
+def partition_folder(target: str, date: dt.date | None) -> str:
+    value = DEFAULT_PARTITION if date is None else date.isoformat()
+    return f"{target.rstrip('/')}/{PARTITION_COLUMN}={value}"
+
+
+def read_partitions(spark: SparkSession, target: str,
+                    dates: Sequence[dt.date | None]) -> DataFrame:
+    """Stored rows of just the given dates, opening only those date folders.
+
+    Listing cost follows the number of dates asked for, not the size of the table.
+    """
+    folders = [partition_folder(target, d) for d in dates]
+    existing = [f for f in folders if path_exists(spark, f)]
+    if not existing:
+        return spark.createDataFrame([], DETAIL_SCHEMA)
+    return (spark.read.schema(DETAIL_SCHEMA).option("basePath", target)
+            .parquet(*existing).select(*DETAIL_COLUMNS))
+
+
 def touched_dates(batch: DataFrame) -> list[dt.date | None]:
     """The business dates a batch carries: at most one value per calendar day."""
     return [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
@@ -102,15 +121,24 @@ def staging_path(target: str, run_id: str) -> str:
 
 
 def stage_upsert(spark: SparkSession, batch: DataFrame, target: str,
-                 run_id: str | None = None) -> StagedUpsert:
-    """Merge a batch with the stored partitions of its dates and write it to staging."""
+                 run_id: str | None = None,
+                 dates: Sequence[dt.date | None] | None = None) -> StagedUpsert:
+    """Merge a batch with the stored partitions of its dates and write it to staging.
+
+    `dates`, when the caller already knows them, are the batch's business dates.
+    """
     run_id = run_id or new_run_id()
     batch = batch.select(*DETAIL_COLUMNS)
-    dates = touched_dates(batch)
-    stored = read_history(spark, target).where(dates_filter(dates))
+    if dates is None:
+        dates = touched_dates(batch)
+    stored = read_partitions(spark, target, dates)
     merged = latest_per_key(stored.unionByName(batch))
     staging = staging_path(target, run_id)
-    write_history(merged, staging)
+    # Staging keeps the merge's own partitioning (no second pass over the merge to
+    # sample range bounds); the published layout is made from the staged files.
+    order = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
+    merged.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(
+        PARTITION_COLUMN).parquet(staging)
     return StagedUpsert(target=target, staging=staging, run_id=run_id)
 
 
@@ -127,7 +155,8 @@ def staged_complete(spark: SparkSession, staging: str) -> bool:
     return path_exists(spark, f"{staging}/_SUCCESS")
 
 
-def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | None = None) -> None:
+def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | None = None,
+           dates: Sequence[dt.date | None] | None = None) -> None:
     """Merge a batch into the stored history; rerunning it changes nothing.
 
     Dates the batch carries (null included) end with the newest row per key over their
@@ -141,7 +170,7 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | Non
             publish(spark, StagedUpsert(target, staging, run_id))
             remove_own(spark, staging)
             return
-    staged = stage_upsert(spark, batch, target, run_id)
+    staged = stage_upsert(spark, batch, target, run_id, dates)
     publish(spark, staged)
     remove_own(spark, staged.staging)
 
