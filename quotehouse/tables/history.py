@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotehouse.operators.latest import latest_per_key
 from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, PARTITION_COLUMN
@@ -82,23 +83,29 @@ def dates_filter(dates: Sequence[dt.date | None], column: str = PARTITION_COLUMN
     return cond
 
 
-def partition_folder(target: str, date: dt.date | None) -> str:
-    value = DEFAULT_PARTITION if date is None else date.isoformat()
-    return f"{target.rstrip('/')}/{PARTITION_COLUMN}={value}"
+def partition_folder(target: str, value, column: str = PARTITION_COLUMN) -> str:
+    if value is None:
+        text = DEFAULT_PARTITION
+    elif isinstance(value, dt.date):
+        text = value.isoformat()
+    else:
+        text = str(value)
+    return f"{target.rstrip('/')}/{column}={text}"
 
 
-def read_partitions(spark: SparkSession, target: str,
-                    dates: Sequence[dt.date | None]) -> DataFrame:
-    """Stored rows of just the given dates, opening only those date folders.
+def read_partitions(spark: SparkSession, target: str, values: Sequence,
+                    schema: StructType = DETAIL_SCHEMA,
+                    column: str = PARTITION_COLUMN) -> DataFrame:
+    """Stored rows of just the given partition values, opening only those folders.
 
-    Listing cost follows the number of dates asked for, not the size of the table.
+    Listing cost follows the number of partitions asked for, not the size of the table.
     """
-    folders = [partition_folder(target, d) for d in dates]
+    folders = [partition_folder(target, v, column) for v in values]
     existing = [f for f in folders if path_exists(spark, f)]
     if not existing:
-        return spark.createDataFrame([], DETAIL_SCHEMA)
-    return (spark.read.schema(DETAIL_SCHEMA).option("basePath", target)
-            .parquet(*existing).select(*DETAIL_COLUMNS))
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", target)
+            .parquet(*existing).select(*schema.fieldNames()))
 
 
 def touched_dates(batch: DataFrame) -> list[dt.date | None]:
@@ -197,3 +204,25 @@ def replace_partitioned(spark: SparkSession, df: DataFrame, target: str,
         raise ValueError(f"replacement drops stored dates {lost[:5]}; refusing to publish")
     publish(spark, StagedUpsert(target, staging, run_id))
     remove_own(spark, staging)
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
+                 order: Sequence[str], partition_by: str, run_id: str | None = None) -> None:
+    """The same partition-scoped merge for any keyed table: newest row per key wins.
+
+    Reads only the target partitions the batch touches, keeps the preferred row per key
+    over stored plus new rows, stages the result and publishes it with a dynamic
+    partition overwrite.
+    """
+    run_id = run_id or new_run_id()
+    staging = staging_path(target, run_id)
+    if not staged_complete(spark, staging):
+        values = [r[0] for r in batch.select(partition_by).distinct().collect()]
+        stored = read_partitions(spark, target, values, batch.schema, partition_by)
+        merged = latest_per_key(stored.unionByName(batch), keys=keys, order=order)
+        (merged.sortWithinPartitions(partition_by, *keys).write.mode("overwrite")
+         .partitionBy(partition_by).parquet(staging))
+    rows = spark.read.schema(batch.schema).parquet(staging).select(*batch.columns)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(target))
+    remove_own(spark, staging)
