@@ -2,9 +2,9 @@
 
 Layout. One folder per `basDt` (null dates in Spark's default-partition folder), rows
 ordered by market then name inside each date, so that series reads of a market or an
-instrument skip row groups. Rows are range-partitioned on (date, market, name) before
-writing: a large date is split over several tasks and files instead of landing in one
-task, while small dates share a task.
+instrument skip row groups. Rows are rebalanced by date before writing (the REBALANCE
+hint under adaptive execution): each date goes to few tasks and files, a date too
+large for one task is split, and small dates are packed together.
 
 Upsert. A batch touches a set of business dates. Only those partitions are read (a
 partition filter), merged with the batch under the newest-row rule, written to a staging
@@ -37,7 +37,7 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def _laid_out(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
     order = [partition_by, *cluster_by]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.hint("rebalance", partition_by).sortWithinPartitions(*order)
 
 
 def write_history(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN,
@@ -141,11 +141,7 @@ def stage_upsert(spark: SparkSession, batch: DataFrame, target: str,
     stored = read_partitions(spark, target, dates)
     merged = latest_per_key(stored.unionByName(batch))
     staging = staging_path(target, run_id)
-    # Staging keeps the merge's own partitioning (no second pass over the merge to
-    # sample range bounds); the published layout is made from the staged files.
-    order = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
-    merged.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(
-        PARTITION_COLUMN).parquet(staging)
+    write_history(merged, staging)
     return StagedUpsert(target=target, staging=staging, run_id=run_id)
 
 
@@ -155,7 +151,10 @@ def publish(spark: SparkSession, staged: StagedUpsert,
     rows = read_history(spark, staged.staging)
     if dates is not None:
         rows = rows.where(dates_filter(dates))
-    write_history(rows, staged.target, dynamic=True)
+    # Staged files are already laid out by date, market and name; publishing copies
+    # them into place without another shuffle.
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN).parquet(staged.target))
 
 
 def staged_complete(spark: SparkSession, staging: str) -> bool:
