@@ -65,20 +65,21 @@ def market_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_names_per_market_day(batches: DataFrame, rsd: float = 0.01,
+def approx_names_per_market_day(batches: DataFrame, lg_k: int = 14,
                                 exact_below: int = 1000) -> DataFrame:
     """Estimated distinct instrument names per market and business date.
 
-    A HyperLogLog++ sketch (relative error `rsd`) estimates each group. Sketches are not
-    exact for small sets, so groups whose estimate falls below `exact_below` are counted
-    exactly in a second, cheap pass over just those groups; their true size is far below
-    the threshold, so every small group comes out exact.
+    A HyperLogLog sketch with 2**lg_k buckets (about 0.8% relative error at 14) is built
+    per group as a partial aggregate, so each task ships one small sketch per group.
+    Sketches are not guaranteed exact for small sets, so groups whose estimate falls
+    below `exact_below` are counted exactly in a second pass over just those groups;
+    their true size is far below the threshold, so every small group comes out exact.
     """
     names = batches.where(
         F.col("mrktCtg").isNotNull() & F.col("basDt").isNotNull()
     ).select("mrktCtg", "basDt", "itmsNm")
     estimates = names.groupBy("mrktCtg", "basDt").agg(
-        F.approx_count_distinct("itmsNm", rsd).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("itmsNm", lg_k)).alias("est"))
     small = estimates.where(F.col("est") < exact_below).select("mrktCtg", "basDt")
     exact = (names.join(small, ["mrktCtg", "basDt"], "left_semi")
              .groupBy("mrktCtg", "basDt")

@@ -336,3 +336,19 @@ def test_replace_table_keeps_old_rows_on_failure(spark, scratch):
     catalog.replace_table(spark, rows(spark, [quote("new", "KOSPI", 2, T2)]), name, scratch)
     assert [r["itmsNm"] for r in spark.table(name).collect()] == ["new"]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_name_estimates_large_and_small_groups(spark):
+    from quotehouse.operators.profiles import approx_names_per_market_day
+
+    # Made-up names: one market-day with 60,000 distinct names (each twice), one with 73.
+    big = spark.range(120_000).select(
+        F.lit("KOSPI").alias("mrktCtg"), F.lit(D1).alias("basDt"),
+        F.concat(F.lit("n"), (F.col("id") % 60_000).cast("string")).alias("itmsNm"))
+    small = spark.range(200).select(
+        F.lit("KONEX").alias("mrktCtg"), F.lit(D1).alias("basDt"),
+        F.concat(F.lit("s"), (F.col("id") % 73).cast("string")).alias("itmsNm"))
+    got = {r["mrktCtg"]: r["n_names_est"]
+           for r in approx_names_per_market_day(big.unionByName(small)).collect()}
+    assert got["KONEX"] == 73.0
+    assert abs(got["KOSPI"] - 60_000) <= 0.05 * 60_000
