@@ -19,10 +19,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("CNT"))
 
 
-def count_rows(df: DataFrame) -> int:
-    return int(row_count(df).first()["CNT"])
-
-
 def require_rows(df: DataFrame, label: str) -> DataFrame:
     """Pass the batch through untouched, or raise naming `label` when it is empty.
 
@@ -52,15 +48,13 @@ def market_totals(raw: DataFrame, run_ts: dt.datetime, include_market: bool = Tr
     """
     prices = ["clpr", "mkp", "hipr", "lopr"]
     if include_market:
+        # Market text is grouped as given (empty text joins the null group, as it is
+        # null in the detail rows); the date is parsed.
         typed = raw.select(typed_value("mrktCtg"), typed_value("basDt"),
                            *[typed_value(c) for c in prices])
-        # Market text is grouped as given (empty text joins the null group, as it is
-        # null in the detail rows).
-        keys = ["mrktCtg", "basDt"]
     else:
         typed = raw.select(F.col("mrktCtg"), F.col("basDt"), *[typed_value(c) for c in prices])
-        keys = ["mrktCtg", "basDt"]
-    sums = typed.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in prices])
+    sums = typed.groupBy("mrktCtg", "basDt").agg(*[F.sum(c).alias(c) for c in prices])
     stamped = with_audit_columns(sums, run_ts)
     if include_market:
         return stamped.select("mrktCtg", "basDt", *prices, "update", "modified")

@@ -64,7 +64,3 @@ PARTITION_COLUMN = "basDt"
 # Time zone of the market; business calendars and log years are read in it.
 MARKET_TIME_ZONE = "Asia/Seoul"
 
-
-def ddl(schema: T.StructType) -> str:
-    """DDL string of a schema, for readers that take one."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

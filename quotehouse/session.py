@@ -89,20 +89,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """All data file paths below a folder, recursively, relative to it."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    it = fs.listFiles(p, True)
-    base = str(fs.makeQualified(p).toString()).rstrip("/")
-    while it.hasNext():
-        full = str(it.next().getPath().toString())
-        found.append(full[len(base) + 1:] if full.startswith(base) else full)
-    return sorted(found)
-
-
 def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     """Modification time and length of every file below a folder."""
     fs, p = _fs(spark, path)
@@ -118,33 +104,6 @@ def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     return stamps
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging, scratch). Never pass a caller's path."""
     fs, p = _fs(spark, path)
@@ -156,16 +115,17 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (data sources, pandas functions).
+    """Make this package importable in local Python workers (data sources).
 
-    Zips the package once per Spark context and hands it to `addPyFile`, which serves
-    it to every executor; clusters that already install the package lose nothing by it.
+    In local mode the package is zipped once per Spark context and handed to
+    `addPyFile`. On a cluster the package is shipped the usual way, with `--py-files`
+    or an installed wheel, so nothing is done here.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="quotehouse-pkg-"), "quotehouse.zip")

@@ -25,10 +25,6 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, location: str) ->
     df.write.format("parquet").option("path", location).mode("errorifexists").saveAsTable(name)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def snapshot_table(spark: SparkSession, source: str, root: str,
                    run_id: str | None = None) -> str:
     """Copy a table into a staging table named uniquely for the run; returns its name.
