@@ -90,21 +90,27 @@ def approx_names_per_market_day(batches: DataFrame, lg_k: int = 14,
 
 
 def sanity_rules() -> list[tuple[str, Column]]:
-    """Named price rules; each is true when the quote breaks it."""
+    """Named price rules; each is true when the quote breaks it.
+
+    A rule applies only when every field it reads is present.
+    """
+    def present(*cols: str) -> Column:
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        return cond
+
+    clpr, mkp, hipr, lopr = (F.col(c) for c in ("clpr", "mkp", "hipr", "lopr"))
     return [
-        ("low_above_high", F.col("lopr") > F.col("hipr")),
-        ("close_outside_range", (F.col("clpr") < F.col("lopr")) | (F.col("clpr") > F.col("hipr"))),
-        ("open_outside_range", (F.col("mkp") < F.col("lopr")) | (F.col("mkp") > F.col("hipr"))),
-        ("non_positive_price", F.col("clpr") <= 0),
+        ("low_above_high", present("lopr", "hipr") & (lopr > hipr)),
+        ("close_outside_range", present("clpr", "lopr", "hipr") & ((clpr < lopr) | (clpr > hipr))),
+        ("open_outside_range", present("mkp", "lopr", "hipr") & ((mkp < lopr) | (mkp > hipr))),
+        ("non_positive_price", present("clpr") & (clpr <= 0)),
     ]
 
 
 def sanity_violations(rows: DataFrame) -> DataFrame:
-    """One row per quote and broken price rule; a rule with a null field does not apply.
-
-    Mixed comparisons such as `clpr < lopr OR clpr > hipr` are true when either side is
-    true, so a rule fires as soon as a non-null pair of its fields contradicts.
-    """
+    """One row per quote and broken price rule."""
     flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in sanity_rules()])
     broken = F.filter(flags, lambda r: r.isNotNull())
     return rows.select(*KEY_COLUMNS, F.explode(broken).alias("rule"))

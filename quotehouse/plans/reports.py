@@ -198,9 +198,11 @@ QUOTE_SANITY_SQL = f"""
 WITH m AS ({MERGED_ROWS_SQL})
 SELECT basDt, itmsNm, mrktCtg, 'low_above_high' AS rule FROM m WHERE lopr > hipr
 UNION ALL
-SELECT basDt, itmsNm, mrktCtg, 'close_outside_range' FROM m WHERE clpr < lopr OR clpr > hipr
+SELECT basDt, itmsNm, mrktCtg, 'close_outside_range' FROM m
+WHERE clpr IS NOT NULL AND lopr IS NOT NULL AND hipr IS NOT NULL AND (clpr < lopr OR clpr > hipr)
 UNION ALL
-SELECT basDt, itmsNm, mrktCtg, 'open_outside_range' FROM m WHERE mkp < lopr OR mkp > hipr
+SELECT basDt, itmsNm, mrktCtg, 'open_outside_range' FROM m
+WHERE mkp IS NOT NULL AND lopr IS NOT NULL AND hipr IS NOT NULL AND (mkp < lopr OR mkp > hipr)
 UNION ALL
 SELECT basDt, itmsNm, mrktCtg, 'non_positive_price' FROM m WHERE clpr <= 0
 """
