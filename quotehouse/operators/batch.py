@@ -29,13 +29,19 @@ def require_rows(df: DataFrame, label: str) -> DataFrame:
     return df
 
 
+def run_sql(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
+    """Name each DataFrame as a temporary view and run SQL over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def count_via_sql(spark: SparkSession, df: DataFrame, view: str = "stock_dataset") -> DataFrame:
     """Name a batch as a view and count it with the transform job's guard SQL."""
-    df.createOrReplaceTempView(view)
-    return spark.sql(f"""
+    return run_sql(spark, f"""
         SELECT CASE WHEN COUNT(1) > 0 THEN COUNT(1) ELSE 0 END AS CNT
         FROM {view}
-    """)
+    """, **{view: df})
 
 
 def market_totals(raw: DataFrame, run_ts: dt.datetime, include_market: bool = True) -> DataFrame:

@@ -64,3 +64,28 @@ PARTITION_COLUMN = "basDt"
 # Time zone of the market; business calendars and log years are read in it.
 MARKET_TIME_ZONE = "Asia/Seoul"
 
+
+
+# Declared warehouse types (as in a load job's field list) and their Spark types.
+DECLARED_TYPES: dict[str, T.DataType] = {
+    "STRING": T.StringType(),
+    "INTEGER": T.LongType(),
+    "FLOAT": T.DoubleType(),
+    "TIMESTAMP": T.TimestampType(),
+    "DATE": T.DateType(),
+}
+
+
+def struct_from_fields(fields: list[dict]) -> T.StructType:
+    """A Spark schema from a declared list of `{"name", "type", "mode"}` fields.
+
+    INTEGER and FLOAT become 64-bit types, since capitalisation overflows 32 bits;
+    `REQUIRED` fields are not nullable. The date column is named `basDt` whatever its
+    declared spelling, matching the warehouse's emitted name.
+    """
+    out = []
+    for f in fields:
+        name = "basDt" if f["name"].lower() == "basdt" else f["name"]
+        out.append(T.StructField(name, DECLARED_TYPES[f["type"].upper()],
+                                 f.get("mode", "NULLABLE").upper() != "REQUIRED"))
+    return T.StructType(out)

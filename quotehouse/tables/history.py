@@ -100,8 +100,9 @@ def read_partitions(spark: SparkSession, target: str, values: Sequence,
 
     Listing cost follows the number of partitions asked for, not the size of the table.
     """
+    present = set(list_children(spark, target))
     folders = [partition_folder(target, v, column) for v in values]
-    existing = [f for f in folders if path_exists(spark, f)]
+    existing = [f for f in folders if f.rsplit("/", 1)[1] in present]
     if not existing:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("basePath", target)

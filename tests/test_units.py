@@ -352,3 +352,21 @@ def test_name_estimates_large_and_small_groups(spark):
            for r in approx_names_per_market_day(big.unionByName(small)).collect()}
     assert got["KONEX"] == 73.0
     assert abs(got["KOSPI"] - 60_000) <= 0.05 * 60_000
+
+
+def test_generic_unnest_and_declared_fields(spark):
+    from quotehouse.schema import struct_from_fields
+    from quotehouse.sources.envelope import unnest_envelope
+
+    # Made-up payloads: a nested list of records and a document without one.
+    df = spark.createDataFrame([
+        (1, '{"data":{"rows":[{"a":"x","b":1.50},{"a":"","c":"z"}]}}'),
+        (2, '{"data":{}}'),
+    ], "id long, payload string")
+    got = [tuple(r) for r in unnest_envelope(df, "payload", ["a", "b"], "data.rows").collect()]
+    assert got == [(1, "x", "1.5"), (1, "", None)]
+    declared = [{"name": "n", "type": "INTEGER", "mode": "REQUIRED"},
+                {"name": "basDT", "type": "DATE", "mode": "NULLABLE"}]
+    schema = struct_from_fields(declared)
+    assert [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields] == [
+        ("n", "bigint", False), ("basDt", "date", True)]
