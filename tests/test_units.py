@@ -370,3 +370,22 @@ def test_generic_unnest_and_declared_fields(spark):
     schema = struct_from_fields(declared)
     assert [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields] == [
         ("n", "bigint", False), ("basDt", "date", True)]
+
+
+def test_history_layout_by_date_and_sorted_files(spark, scratch):
+    from quotehouse.session import list_children
+
+    data = [quote(f"n{i % 7}", ["KOSPI", "KOSDAQ", "KONEX"][i % 3], i + 1, T1,
+                  date=[D1, D2, None][i % 3]) for i in range(60)]
+    target = os.path.join(scratch, "history")
+    write_history(rows(spark, data), target)
+    folders = [n for n in list_children(spark, target) if n.startswith("basDt=")]
+    assert sorted(folders) == ["basDt=2024-01-02", "basDt=2024-01-03",
+                               "basDt=__HIVE_DEFAULT_PARTITION__"]
+    for folder in folders:
+        for name in os.listdir(os.path.join(target, folder)):
+            if name.endswith(".parquet"):
+                keys = [(r["mrktCtg"], r["itmsNm"]) for r in
+                        spark.read.parquet(os.path.join(target, folder, name)).collect()]
+                assert keys == sorted(keys)
+    assert len(read_history(spark, target).collect()) == 60
