@@ -19,7 +19,6 @@ from quotehouse.operators.profiles import (
     approx_names_per_market_day,
     batch_date_profile,
     change_report,
-    complete_series,
     key_duplicates,
     latest_snapshot,
     market_series,
@@ -298,7 +297,3 @@ SELECT basDt, itmsNm, mrktCtg,
 FROM c
 """
 
-
-def merged_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Instrument series of the merged history: rows with date, name and market present."""
-    return complete_series(merged_rows(spark, tables_dir))
