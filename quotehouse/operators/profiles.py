@@ -27,14 +27,23 @@ def batch_date_profile(batches: DataFrame) -> DataFrame:
 def key_duplicates(history: DataFrame) -> DataFrame:
     """Keys stored more than once: row count and count of distinct whole rows.
 
-    Rows are first collapsed to distinct whole rows with their multiplicity (a partial
-    aggregate), then counted per key, so a heavily repeated key never sits in one task.
+    A narrow count per key (three columns, partial aggregation) finds the duplicated
+    keys first; whole rows are compared only for those keys, joined back null-safely.
+    Duplicates are rare, so the wide comparison touches a small share of the history,
+    and no key's rows are ever gathered in one task.
     """
-    distinct_rows = history.groupBy(*DETAIL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy(*KEY_COLUMNS).agg(
-        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-    return per_key.where(F.col("n_rows") > 1).select(
-        "basDt", "itmsNm", "mrktCtg", "n_rows", "n_distinct")
+    counts = history.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+    repeated = counts.where(F.col("n_rows") > 1)
+    keys = repeated.select([F.col(k).alias(f"_{k}") for k in KEY_COLUMNS])
+    on = [history[k].eqNullSafe(keys[f"_{k}"]) for k in KEY_COLUMNS]
+    rows = history.join(keys, on, "left_semi")
+    distinct = rows.groupBy(*DETAIL_COLUMNS).agg(F.lit(1).alias("_one")).groupBy(
+        *KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_distinct"))
+    r = repeated.alias("r")
+    d = distinct.alias("d")
+    joined = r.join(d, [F.col(f"r.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KEY_COLUMNS])
+    return joined.select(*[F.col(f"r.{k}").alias(k) for k in KEY_COLUMNS],
+                         F.col("r.n_rows"), F.col("d.n_distinct"))
 
 
 def name_key_collisions(raw: DataFrame) -> DataFrame:
