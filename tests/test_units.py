@@ -389,3 +389,46 @@ def test_history_layout_by_date_and_sorted_files(spark, scratch):
                         spark.read.parquet(os.path.join(target, folder, name)).collect()]
                 assert keys == sorted(keys)
     assert len(read_history(spark, target).collect()) == 60
+
+
+def _write_text(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+HEADER = ",".join(DETAIL_COLUMNS)
+LINE = "가나전자,KOSPI,55500,200,0.36,55300,56100,55200,10000,555000000,6000000000," \
+       "333000000000000,2024-01-02T09:00:00.123456+09:00,,2024-01-02"
+
+
+def test_header_only_csv_counts_zero_and_is_refused(spark, scratch):
+    from quotehouse.sources.csv import scan_csv
+
+    folder = os.path.join(scratch, "empty")
+    _write_text(folder, "part-0.csv", "basDt,itmsNm,mrktCtg,clpr\n")
+    batch = scan_csv(spark, folder)
+    assert row_count(batch).first()["CNT"] == 0
+    with pytest.raises(EmptyBatchError):
+        require_rows(batch, "the landed batch")
+
+
+def test_typed_load_checks_headers_and_values(spark, scratch):
+    from quotehouse.sources.csv import load_csv
+
+    good = os.path.join(scratch, "good")
+    _write_text(good, "part-0.csv", HEADER + "\n" + LINE + "\n")
+    _write_text(good, "part-1.csv", HEADER.replace("basDt", "basDT") + "\n" + LINE + "\n")
+    rows_back = load_csv(spark, good).collect()
+    assert len(rows_back) == 2 and rows_back[0]["modified"] is None
+    assert rows_back[0]["update"] == dt.datetime(2024, 1, 2, 0, 0, 0, 123456)
+
+    swapped = os.path.join(scratch, "swapped")
+    _write_text(swapped, "part-0.csv", HEADER.replace("itmsNm,mrktCtg", "mrktCtg,itmsNm") + "\n" + LINE + "\n")
+    with pytest.raises(Exception):
+        load_csv(spark, swapped).collect()
+
+    bad = os.path.join(scratch, "bad")
+    _write_text(bad, "part-0.csv", HEADER + "\n" + LINE.replace(",10000,", ",ten,") + "\n")
+    with pytest.raises(Exception):
+        load_csv(spark, bad).collect()
