@@ -37,11 +37,12 @@ def run_sql(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
 
 
 def count_via_sql(spark: SparkSession, df: DataFrame, view: str = "stock_dataset") -> DataFrame:
-    """Name a batch as a view and count it with the transform job's guard SQL."""
-    return run_sql(spark, f"""
-        SELECT CASE WHEN COUNT(1) > 0 THEN COUNT(1) ELSE 0 END AS CNT
-        FROM {view}
-    """, **{view: df})
+    """Name a batch as a view and count it in SQL: the guard's row count.
+
+    The guard wants the count when positive and 0 otherwise; a count is never negative,
+    so that is the plain count, 0 for an empty batch.
+    """
+    return run_sql(spark, f"SELECT count(1) AS CNT FROM {view}", **{view: df})
 
 
 def market_totals(raw: DataFrame, run_ts: dt.datetime, include_market: bool = True) -> DataFrame:
