@@ -390,6 +390,16 @@ def test_history_layout_by_date_and_sorted_files(spark, scratch):
                 assert keys == sorted(keys)
     assert len(read_history(spark, target).collect()) == 60
 
+    # A merge republishes its dates from staging; their files must stay sorted.
+    more = [quote(f"m{i % 5}", ["KOSDAQ", "KOSPI"][i % 2], i + 100, T2, date=D2) for i in range(40)]
+    upsert(spark, rows(spark, more), target)
+    folder = os.path.join(target, "basDt=2024-01-03")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            keys = [(r["mrktCtg"], r["itmsNm"]) for r in
+                    spark.read.parquet(os.path.join(folder, name)).collect()]
+            assert keys == sorted(keys)
+
 
 def _write_text(folder, name, text):
     os.makedirs(folder, exist_ok=True)
