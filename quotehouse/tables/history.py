@@ -177,6 +177,10 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | Non
             publish(spark, StagedUpsert(target, staging, run_id))
             remove_own(spark, staging)
             return
+    if dates is None:
+        dates = touched_dates(batch.select(PARTITION_COLUMN))
+    if not dates:
+        return
     staged = stage_upsert(spark, batch, target, run_id, dates)
     publish(spark, staged)
     remove_own(spark, staged.staging)
@@ -218,6 +222,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
     staging = staging_path(target, run_id)
     if not staged_complete(spark, staging):
         values = [r[0] for r in batch.select(partition_by).distinct().collect()]
+        if not values:
+            return
         stored = read_partitions(spark, target, values, batch.schema, partition_by)
         merged = latest_per_key(stored.unionByName(batch), keys=keys, order=order)
         (merged.sortWithinPartitions(partition_by, *keys).write.mode("overwrite")

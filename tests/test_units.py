@@ -160,6 +160,13 @@ def test_upsert_twice_equals_once_and_order_free(spark, scratch):
     assert a == b == c
 
 
+def test_empty_batch_changes_nothing(spark, scratch):
+    target = _history(spark, scratch)
+    before = file_stamps(spark, target)
+    upsert(spark, _batch(spark).limit(0), target)
+    assert file_stamps(spark, target) == before
+
+
 def test_upsert_into_missing_target(spark, scratch):
     target = os.path.join(scratch, "absent")
     upsert(spark, _batch(spark), target)
