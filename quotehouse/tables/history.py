@@ -36,8 +36,16 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _laid_out(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by date into well-sized tasks, sorted by date, market and name.
+
+    Under adaptive execution the REBALANCE hint splits an oversized date and packs small
+    ones without an extra pass. Without it, range partitioning on the full sort order
+    splits large dates instead (at the price of a sampling pass).
+    """
     order = [partition_by, *cluster_by]
-    return df.hint("rebalance", partition_by).sortWithinPartitions(*order)
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true"
+    spread = df.hint("rebalance", partition_by) if adaptive else df.repartitionByRange(*order)
+    return spread.sortWithinPartitions(*order)
 
 
 def write_history(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN,

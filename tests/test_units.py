@@ -449,3 +449,14 @@ def test_typed_load_checks_headers_and_values(spark, scratch):
     _write_text(bad, "part-0.csv", HEADER + "\n" + LINE.replace(",10000,", ",ten,") + "\n")
     with pytest.raises(Exception):
         load_csv(spark, bad).collect()
+
+
+def test_layout_without_adaptive_execution(spark, scratch):
+    data = [quote(f"n{i}", "KOSPI", i + 1, T1, date=[D1, D2][i % 2]) for i in range(20)]
+    target = os.path.join(scratch, "history")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_history(rows(spark, data), target)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(read_history(spark, target).collect()) == 20
