@@ -89,8 +89,9 @@ def approx_names_per_market_day(batches: DataFrame, lg_k: int = 14,
     ).select("mrktCtg", "basDt", "itmsNm")
     estimates = names.groupBy("mrktCtg", "basDt").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("itmsNm", lg_k)).alias("est"))
+    # One row per (market, date) at most: bounded by markets times calendar days.
     small = estimates.where(F.col("est") < exact_below).select("mrktCtg", "basDt")
-    exact = (names.join(small, ["mrktCtg", "basDt"], "left_semi")
+    exact = (names.join(F.broadcast(small), ["mrktCtg", "basDt"], "left_semi")
              .groupBy("mrktCtg", "basDt")
              .agg(F.count_distinct("itmsNm").alias("exact")))
     return (estimates.join(exact, ["mrktCtg", "basDt"], "left")
@@ -162,7 +163,8 @@ def series_gaps(rows: DataFrame) -> DataFrame:
     inside = spans.where(F.datediff("last", "first") > 1).select(
         "itmsNm", "mrktCtg",
         F.explode(F.sequence(F.date_add("first", 1), F.date_sub("last", 1))).alias("basDt"))
-    business = inside.join(calendar, "basDt", "left_semi")
+    # The calendar holds one row per business date, so broadcasting it is bounded.
+    business = inside.join(F.broadcast(calendar), "basDt", "left_semi")
     return business.join(series, ["itmsNm", "mrktCtg", "basDt"], "left_anti").select(
         "itmsNm", "mrktCtg", "basDt")
 
@@ -184,7 +186,8 @@ def change_report(history: DataFrame, batch: DataFrame) -> DataFrame:
     small date list, which prunes partitions of a stored history). Both sides are then
     reduced to their winning row per key and joined on the key with null-safe equality.
     """
-    dates = batch.select(F.col("basDt").alias("_d")).distinct()
+    # One row per business date the batch carries: bounded by the calendar.
+    dates = F.broadcast(batch.select(F.col("basDt").alias("_d")).distinct())
     history = history.join(dates, history["basDt"].eqNullSafe(dates["_d"]), "left_semi")
     b = latest_per_key(batch).select([F.col(c).alias(f"b_{c}") for c in DETAIL_COLUMNS])
     h = latest_per_key(history).select([F.col(c).alias(f"h_{c}") for c in DETAIL_COLUMNS])
