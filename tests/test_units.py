@@ -460,3 +460,18 @@ def test_layout_without_adaptive_execution(spark, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(read_history(spark, target).collect()) == 20
+
+
+def test_partitioned_replace_refuses_to_drop_dates(spark, scratch):
+    from quotehouse.tables.history import replace_partitioned
+
+    target = _history(spark, scratch)
+    before = file_stamps(spark, target)
+    only_d1 = rows(spark, [quote("keep", "KOSPI", 101, T2, date=D1)])
+    with pytest.raises(ValueError, match="drops stored dates"):
+        replace_partitioned(spark, only_d1, target)
+    assert file_stamps(spark, target) == before
+    rebuilt = latest_per_key(read_history(spark, target).unionByName(only_d1))
+    replace_partitioned(spark, rebuilt, target)
+    got = as_set(read_history(spark, target))
+    assert ("keep", "KOSPI", D1, 101, T2) in got and len(got) == 5
