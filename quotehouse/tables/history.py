@@ -6,11 +6,12 @@ instrument skip row groups. Rows are rebalanced by date before writing (the REBA
 hint under adaptive execution): each date goes to few tasks and files, a date too
 large for one task is split, and small dates are packed together.
 
-Upsert. A batch touches a set of business dates. Only those partitions are read (a
-partition filter), merged with the batch under the newest-row rule, written to a staging
-folder unique to the run, and then published with a dynamic partition overwrite, which
-replaces exactly the staged dates and leaves every other date's files alone. The cost of
-an upsert follows the dates it touches, not the size of the history.
+Upsert. A batch touches a set of business dates. Only those date folders are opened
+(by path, after one listing of the table root), merged with the batch under the
+newest-row rule, written to a staging folder unique to the run, and then published with
+a dynamic partition overwrite, which replaces exactly the staged dates and leaves every
+other date's files alone. The cost of an upsert follows the dates it touches, not the
+size of the history.
 
 A run that stops after staging resumes: calling `upsert` again with the same `run_id`
 republishes the complete staged result (publishing is idempotent) and drops it.
