@@ -68,3 +68,22 @@ def test_sequential_upserts_equal_one_merge(spark):
     got = spark_rows(warehouse.sequential_upserts(spark, tables))
     expected = duck_rows(tables, warehouse.UPSERT_RESULT_SQL)
     assert same_rows(got, expected), diff(got, expected)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Seoul"])
+@pytest.mark.parametrize("job,sql", [
+    (reports.batch_dates, reports.BATCH_DATES_SQL),
+    (warehouse.batch_load_log, warehouse.LOAD_LOG_SQL),
+    (warehouse.csv_folder_overwrite, warehouse.BATCH_ROWS_SQL),
+    (loads.raw_batch_transform, loads.RAW_BATCH_TRANSFORM_SQL),
+], ids=["batch_dates", "load_log", "csv_overwrite", "transform"])
+def test_results_do_not_depend_on_session_zone(spark, zone, job, sql):
+    tables = data_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = spark_rows(job(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = duck_rows(tables, sql)
+    assert same_rows(got, expected), diff(got, expected)
