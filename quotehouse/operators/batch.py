@@ -51,7 +51,7 @@ def market_totals(raw: DataFrame, run_ts: dt.datetime, include_market: bool = Tr
     Numbers are typed as in the detail projection first (malformed ones null), so the
     sums are exact 64-bit sums. Repeated raw rows count each time: the totals precede
     any deduplication. With `include_market=False` the market column and the date
-    parsing are left out, the job's original output shape at the same grain.
+    parsing are left out: the raw-text output shape, at the same grain.
     """
     prices = ["clpr", "mkp", "hipr", "lopr"]
     if include_market:
