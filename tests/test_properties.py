@@ -68,3 +68,23 @@ def test_upsert_matches_brute_force(spark, scratch, stored, batch):
     kept = [r for r in stored_rows if r[DETAIL_COLUMNS.index("basDt")] not in touched]
     merged = brute_force([r for r in stored_rows if r not in kept] + batch_rows)
     assert got == sorted(kept + merged, key=repr)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=8), st.lists(row, min_size=2, max_size=10),
+       st.integers(min_value=1, max_value=9))
+def test_split_batches_merge_in_any_order(spark, scratch, stored, batch, cut):
+    stored_df = spark.createDataFrame([as_tuple(d) for d in stored], DETAIL_SCHEMA)
+    rows = [as_tuple(d) for d in batch]
+    first = spark.createDataFrame(rows[:cut], DETAIL_SCHEMA)
+    second = spark.createDataFrame(rows[cut:], DETAIL_SCHEMA)
+    tag = abs(hash((repr(stored), repr(batch), cut)))
+    results = []
+    for name, parts in (("once", [first.unionByName(second)]), ("ab", [first, second]),
+                        ("ba", [second, first])):
+        target = os.path.join(scratch, f"{name}{tag}")
+        write_history(stored_df, target)
+        for part in parts:
+            upsert(spark, part, target)
+        results.append(sorted((tuple(r) for r in read_history(spark, target).collect()), key=repr))
+    assert results[0] == results[1] == results[2]
