@@ -475,3 +475,16 @@ def test_partitioned_replace_refuses_to_drop_dates(spark, scratch):
     replace_partitioned(spark, rebuilt, target)
     got = as_set(read_history(spark, target))
     assert ("keep", "KOSPI", D1, 101, T2) in got and len(got) == 5
+
+
+def test_projection_keeps_rows_and_warehouse_order(spark):
+    detail = to_detail(raw_rows(spark, RAW), utc(2025, 1, 1))
+    assert detail.columns == DETAIL_COLUMNS
+    got = detail.collect()
+    assert len(got) == 4
+    first = got[0]
+    assert (first["itmsNm"], first["clpr"], first["fltRt"], first["mrktTotAmt"], first["basDt"]) == \
+        ("가나전자", 55500, 0.36, 333000000000000, dt.date(2023, 1, 2))
+    assert first["update"] == dt.datetime(2025, 1, 1) and first["modified"] is None
+    beta = [r for r in got if r["itmsNm"] == "Beta"][0]
+    assert (beta["mkp"], beta["hipr"], beta["lopr"], beta["fltRt"]) == (None, None, None, 0.0)
