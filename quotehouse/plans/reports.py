@@ -31,6 +31,7 @@ from quotehouse.session import read_table, timestamp_literal, utc
 
 
 def history_and_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history plus every waiting batch row, nothing merged yet."""
     history = read_table(spark, tables_dir, "quote_history")
     batches = read_table(spark, tables_dir, "quote_batches")
     return append_batch(history, batches)

@@ -40,6 +40,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
+    """A short random id naming one run's staging and work folders."""
     return uuid.uuid4().hex[:12]
 
 
@@ -49,6 +50,7 @@ def work_dir(spark: SparkSession, label: str, run_id: str | None = None) -> str:
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> dt.datetime:
+    """An instant given on the UTC clock."""
     return dt.datetime(year, month, day, hour, minute, tzinfo=dt.timezone.utc)
 
 
@@ -77,6 +79,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

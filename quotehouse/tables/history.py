@@ -93,6 +93,7 @@ def dates_filter(dates: Sequence[dt.date | None], column: str = PARTITION_COLUMN
 
 
 def partition_folder(target: str, value, column: str = PARTITION_COLUMN) -> str:
+    """Folder of one partition value under a table root (null in the default folder)."""
     if value is None:
         text = DEFAULT_PARTITION
     elif isinstance(value, dt.date):
@@ -168,6 +169,7 @@ def publish(spark: SparkSession, staged: StagedUpsert,
 
 
 def staged_complete(spark: SparkSession, staging: str) -> bool:
+    """Whether a staging folder holds a completely written result."""
     return path_exists(spark, f"{staging}/_SUCCESS")
 
 
