@@ -488,3 +488,17 @@ def test_projection_keeps_rows_and_warehouse_order(spark):
     assert first["update"] == dt.datetime(2025, 1, 1) and first["modified"] is None
     beta = [r for r in got if r["itmsNm"] == "Beta"][0]
     assert (beta["mkp"], beta["hipr"], beta["lopr"], beta["fltRt"]) == (None, None, None, 0.0)
+
+
+def test_as_of_ignores_later_versions_and_unstamped_rows(spark, scratch):
+    from quotehouse.plans.reports import history_as_of
+
+    folder = os.path.join(scratch, "tables")
+    history = [quote("a", "KOSPI", 100, T1), quote("b", "KOSPI", 50, T1)]
+    batches = [quote("a", "KOSPI", 110, T2), quote("b", "KOSPI", 60, None)]
+    rows(spark, history).write.parquet(os.path.join(folder, "quote_history.parquet"))
+    rows(spark, batches).write.parquet(os.path.join(folder, "quote_batches.parquet"))
+    at_t1 = history_as_of(spark, folder, as_of=dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc))
+    assert as_set(at_t1) == sorted([("a", "KOSPI", D1, 100, T1), ("b", "KOSPI", D1, 50, T1)], key=repr)
+    at_t2 = history_as_of(spark, folder, as_of=dt.datetime(2024, 1, 4, tzinfo=dt.timezone.utc))
+    assert as_set(at_t2) == sorted([("a", "KOSPI", D1, 110, T2), ("b", "KOSPI", D1, 50, T1)], key=repr)
