@@ -71,23 +71,29 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the number of words of each text."""
-    n = len(data)
-    if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    edges = np.zeros(n + 1, bool)
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and end byte of every word in order, and the number of words of each text."""
+    edges = np.zeros(len(data) + 1, bool)
     edges[offsets] = True
     word = ~_SPACE[data]
-    before = np.concatenate(([False], word[:-1])) & ~edges[:-1]
-    after = np.concatenate((word[1:], [False])) & ~edges[1:]
+    before = np.concatenate(([False], word))[:-1] & ~edges[:-1]
+    after = np.concatenate((word, [False]))[1:] & ~edges[1:]
     starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_FOLD[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    counts = np.diff(np.searchsorted(starts, offsets))
-    return hashes, counts
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def hash_places(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end."""
+    up, down = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_FOLD[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and the number of words of each text."""
+    starts, ends, counts = word_places(data, offsets)
+    return hash_places(data, starts, ends), counts
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
