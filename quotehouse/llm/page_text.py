@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quotehouse.llm.staging import ship_package
 from quotehouse.session import read_table
 
-TRAINING_PAGES = 300
+TRAINING_PAGES = 600
 
 # Elements without a closing tag, and elements whose text is never shown as text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,7 +41,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 TAGS = ("article", "main", "section", "div", "p", "h1", "h2", "h3", "li", "ul", "ol", "table", "td", "nav", "header",
         "footer", "aside", "form", "blockquote", "pre", "figure", "body", "dl")
 BUCKETS = 96
-N_NUMBERS = 11
+N_NUMBERS = 10
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -50,7 +50,7 @@ class Block:
     """One block element, with its text in order: strings, and child blocks where they stand."""
 
     __slots__ = ("tag", "attributes", "parent", "depth", "content", "children", "links", "size", "tags", "linked",
-                 "marks", "kept", "number")
+                 "kept", "number")
 
     def __init__(self, tag: str, attributes: str, parent: Block | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
@@ -138,25 +138,25 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     for b in reversed(blocks):
         own = [x.strip() for x in b.content if isinstance(x, str)]
         b.size = sum(map(len, own)) + sum(c.size for c in b.children)
-        b.marks = sum(x.count(".") + x.count(",") for x in own) + sum(c.marks for c in b.children)
         b.linked = b.links + sum(c.linked for c in b.children)
         b.tags = 1 + sum(c.tags for c in b.children)
     found = np.zeros((len(blocks), N_NUMBERS + len(TAGS) + 2 * BUCKETS), np.float32)
     whole = max(1, blocks[0].size)
-    for row, b in zip(found, blocks):
+    base = N_NUMBERS + len(TAGS)
+    for i, (row, b) in enumerate(zip(found, blocks)):
+        b.number = i
         siblings = b.parent.children if b.parent else [b]
         around = sum(s.size for s in siblings) if len(siblings) < 50 else b.parent.size
         row[:N_NUMBERS] = (b.depth, np.log1p(b.size), b.size / whole, b.linked / max(1, b.size), np.log1p(b.size / b.tags),
-                           b.marks / max(1, b.size), np.log1p(len(siblings)), b.size / max(1, around),
+                           np.log1p(len(siblings)), b.size / max(1, around),
                            len(b.children), np.log1p(b.tags), b.parent.linked / max(1, b.parent.size) if b.parent else 0)
         if b.tag in TAGS:
             row[N_NUMBERS + TAGS.index(b.tag)] = 1
-        base = N_NUMBERS + len(TAGS)
         row[[base + t for t in _buckets(b.attributes)]] = 1
-        above = b.parent
-        while above:
-            row[[base + BUCKETS + t for t in (*_buckets(above.attributes), *_buckets(above.tag))]] = 1
-            above = above.parent
+        if b.parent:
+            # What stands above the parent, with the parent's own names and tag.
+            row[base + BUCKETS:] = found[b.parent.number, base + BUCKETS:]
+            row[[base + BUCKETS + t for t in (*_buckets(b.parent.attributes), *_buckets(b.parent.tag))]] = 1
     return found
 
 
@@ -164,8 +164,6 @@ def decode(blocks: list[Block], odds: np.ndarray) -> None:
     """Mark the blocks to keep: the likeliest choice with no kept block below a dropped one."""
     odds = odds.tolist()
     below, best = [0.0] * len(blocks), [0.0] * len(blocks)
-    for i, b in enumerate(blocks):
-        b.number = i
     for i in range(len(blocks) - 1, -1, -1):
         children = blocks[i].children
         below[i] = odds[i] + sum(below[c.number] for c in children)
@@ -246,13 +244,13 @@ def composed_page(rng: random.Random) -> str:
         if tag == "table":
             return "<table data-main>" + "".join(f"<tr data-main><td data-main>{words(1, 4)}</td><td data-main>{words(1, 4)}</td></tr>"
                                                   for _ in range(rng.randint(1, 5))) + "</table>"
-        return f"<{tag} data-main>{words(1, 8) if tag[0] == 'h' else words(1, 110)}</{tag}>"
+        return f"<{tag} data-main>{words(1, 12) if tag[0] == 'h' else words(1, rng.choice((1, 4, 30, 110, 300)))}</{tag}>"
 
-    parts = [main_part() for _ in range(rng.randint(1, 14))]
+    parts = [main_part() for _ in range(rng.choice((1, 1, 2, 3, 5, 8, 14)))]
     for kind in rng.choices(("ad", "share", "aside", "form", "notice", "comments"), k=rng.choice((0, 0, 1, 2, 3))):
         parts.insert(rng.randint(1, len(parts)), other(kind))
     tag = rng.choice(("article", "article", "main", "div", "section"))
-    title = f"<h1 data-main>{words(2, 12)}</h1>"
+    title = f"<h1 data-main>{words(1, 12)}</h1>"
     if rng.random() < 0.2:
         title = f"<header data-main>{title}</header>"
     names = MAIN_NAMES if tag in ("article", "main") else MAIN_NAMES[:-1]
@@ -316,9 +314,9 @@ def fit_trees(spark: SparkSession, n_pages: int = TRAINING_PAGES) -> list[tuple[
             features.append(block_features(parser.blocks))
             labels += map(float, parser.main)
         rows = pd.DataFrame({"x": [r.astype(float).tolist() for r in np.concatenate(features)], "label": labels})
-        data = spark.createDataFrame(rows, "x array<double>, label double").coalesce(1).select(
+        data = spark.createDataFrame(rows, "x array<double>, label double").select(
             array_to_vector("x").alias("features"), "label").cache()
-        model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=3).fit(data)
+        model = GBTClassifier(maxIter=16, maxDepth=5, stepSize=0.5, maxBins=16, seed=3).fit(data)
         data.unpersist()
         _fitted[n_pages] = [(w, np.array(parse_tree(t.toDebugString))) for w, t in zip(model.treeWeights, model.trees)]
     return _fitted[n_pages]
