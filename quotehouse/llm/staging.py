@@ -21,5 +21,5 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     executors are lost.
     """
     path = stage_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

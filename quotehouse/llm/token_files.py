@@ -16,28 +16,31 @@ from __future__ import annotations
 import os
 import re
 import struct
+import tempfile
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotehouse.llm.staging import ship_package, stage_path
+from quotehouse.llm.staging import ship_package, stage, stage_path
 from quotehouse.session import read_table
 
 END_OF_DOCUMENT = 0
 BLOCK_TOKENS = 1 << 20
 STREAMS = 4096
 CHECKPOINT_STEPS = 64
-CACHE_PIECES = 200_000
+CACHE_PIECES = 500_000
 
 _HEADER = struct.Struct("<4sIQIIQ")
 _MAGIC = b"RTB1"
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _WORD_GAP = re.compile(r"(?<=\S)(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+_PLAIN_PIECE = re.compile(r" ?\S+")
 
 
 class PieceEncoder:
@@ -45,7 +48,8 @@ class PieceEncoder:
 
     Such a tokenizer never merges across the start of a word: cut before a single space, or
     around a single line feed, between two characters that aren't white space, the pieces have
-    the same ids as the whole text. Only pieces not seen before reach the tokenizer.
+    the same ids as the whole text. Only pieces not seen before reach the tokenizer, many of
+    them in one call as lines of one text.
     """
 
     def __init__(self, path: str):
@@ -53,29 +57,51 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.line_feed = self._ids("\n")
+        self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self._pieces(t) for t in texts]
-        fresh = list({p for pieces in cut for p in pieces if p not in self.known})
-        if len(self.known) + len(fresh) > CACHE_PIECES:
-            self.known.clear()
-            fresh = list({p for pieces in cut for p in pieces})
-        for first in range(0, len(fresh), 10_000):
-            part = fresh[first:first + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        if len(self.known) > CACHE_PIECES:
+            # Pieces still in use move over from the older half when they are met again.
+            self.known, self.older = {}, self.known
+        fresh = set().union(*cut).difference(self.known)
+        for piece in fresh & self.older.keys():
+            self.known[piece] = self.older[piece]
+        self._learn([p for p in fresh if p not in self.known])
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _learn(self, fresh: list[str]) -> None:
+        plain = [p for p in fresh if _PLAIN_PIECE.fullmatch(p)] if len(self.line_feed) == 1 else []
+        for first in range(0, len(plain), 200):
+            part = plain[first:first + 200]
+            ids = self._ids("\n".join(part))
+            ends = [*(4 * np.flatnonzero(ids == self.line_feed[0])).tolist(), 4 * len(ids)]
+            body, start = ids.tobytes(), 0
+            for piece, end in zip(part, ends, strict=True):
+                self.known[piece] = body[start:end]
+                start = end + 4
+        for piece in fresh:
+            if piece not in self.known:
+                self.known[piece] = self._ids(piece).tobytes()
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         if not text:
             return []
-        if _DOUBLE_SPACE.search(text):
+        if "\x00" in text or _DOUBLE_SPACE.search(text):
             return _WORD_GAP.split(text)
-        pieces = text.replace("\n", "\n\x00").replace(" ", "\x00 ").split("\x00") if "\x00" not in text else [text]
-        return pieces
+        return text.replace("\n", "\x00\n\x00").replace(" ", "\x00 ").split("\x00")
+
+
+# One encoder for each tokenizer in a Python worker, so that later tasks know its pieces.
+_encoders: dict[int, PieceEncoder] = {}
 
 
 def scaled_frequencies(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -172,31 +198,51 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = spark.sparkContext.broadcast(f.read())
+        content = f.read()
+    tokenizer, number = spark.sparkContext.broadcast(content), zlib.crc32(content.encode())
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def encoder() -> PieceEncoder:
-        import tempfile
+        if number not in _encoders:
+            with tempfile.NamedTemporaryFile("w", suffix=".json", encoding="utf-8") as copy:
+                copy.write(tokenizer.value)
+                copy.flush()
+                _encoders[number] = PieceEncoder(copy.name)
+        return _encoders[number]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, part, before = encoder(), TaskContext.get().partitionId(), 0
+        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        for batch in batches:
+            for first, texts in _texts(batch, "text"):
+                found = [c + end for c in known.encode(texts)]
+                sizes = np.array([len(c) // 4 for c in found])
+                starts = before + np.cumsum(sizes) - sizes
+                before += int(sizes.sum())
+                if known.narrow:
+                    found = [np.frombuffer(c, "<u4").astype("<u2").tobytes() for c in found]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, len(texts)), pa.array([part] * len(texts), pa.int32()),
+                     pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.binary())],
+                    names=["doc_id", "part", "before", "size", "ids"])
 
-        with tempfile.NamedTemporaryFile("w", suffix=".json", encoding="utf-8") as copy:
-            copy.write(tokenizer.value)
-            copy.flush()
-            return PieceEncoder(copy.name)
+    # Partition n holds the n-th range of ids, so parts in order are documents in order.
+    order = F.col("doc_id").asc_nulls_first()
+    encoded = stage(docs.repartitionByRange(order).sortWithinPartitions(order, "text").mapInArrow(
+        encode, "doc_id long, part int, before long, size long, ids binary"), "ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total, rows = encoder(), np.zeros(0, np.int64), 0
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for _, texts in _texts(batch, "text"):
-                found = np.bincount(np.frombuffer(b"".join(known.encode(texts)), "<u4"), minlength=len(total))
+            for size, ids in zip(batch.column("size").to_pylist(), batch.column("ids")):
+                found = np.bincount(_stored_ids(ids, size), minlength=len(total))
                 found[:len(total)] += total
-                total, rows = found, rows + len(texts)
-        total = np.concatenate((total, np.zeros(max(0, END_OF_DOCUMENT + 1 - len(total)), np.int64)))
-        total[END_OF_DOCUMENT] += rows
+                total = found
         tokens = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int32()), pa.array(total[tokens])], names=["token", "n"])
 
     # At most one row for each entry of the vocabulary.
-    counts = dict(map(tuple, docs.select("text").mapInArrow(count, "token int, n long")
+    counts = dict(map(tuple, encoded.select("size", "ids").mapInArrow(count, "token int, n long")
                       .groupBy("token").agg(F.sum("n")).collect()))
     tokens, scaled, _ = scaled_frequencies(counts)
     table = pd.DataFrame({"token": tokens.astype(np.int32), "frequency": scaled.astype(np.int64)})
@@ -204,53 +250,53 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     shared = spark.sparkContext.broadcast((tokens, scaled))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, coder, end = encoder(), Coder(*shared.value), np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        ids: list[int | None] = []
-        coded: list[bytes] = []
-        size, before = 0, 0
+        coder = Coder(*shared.value)
+        held: list[tuple[int, int, int, int, np.ndarray]] = []
+        size = 0
 
         def block() -> pa.RecordBatch:
-            lengths = [len(c) // 4 for c in coded]
-            body = coder.encode(np.frombuffer(b"".join(coded), "<u4"))
+            doc_ids, parts, before, sizes, ids = zip(*held)
             return pa.RecordBatch.from_pydict(
-                {"first_doc": [ids[0]], "before": [before], "n_tokens": [sum(lengths)], "doc_ids": [ids],
-                 "lengths": [lengths], "body": [body]}, schema=BLOCK_ARROW)
+                {"part": [parts[0]], "before": [before[0]], "n_tokens": [sum(sizes)], "doc_ids": [doc_ids],
+                 "lengths": [sizes], "body": [coder.encode(np.concatenate(ids))]}, schema=BLOCK_ARROW)
 
         for batch in batches:
-            for first, texts in _texts(batch, "text"):
-                for doc_id, found in zip(batch.column("doc_id").slice(first, 256).to_pylist(), known.encode(texts)):
-                    ids.append(doc_id)
-                    coded.append(found + end)
-                    size += len(coded[-1]) // 4
-                    if size >= BLOCK_TOKENS:
-                        yield block()
-                        before, size, ids, coded = before + size, 0, [], []
-        if ids:
+            for *row, ids in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "part", "before", "size")],
+                                 batch.column("ids")):
+                if held and (size >= BLOCK_TOKENS or held[-1][1] != row[1] or held[-1][2] + held[-1][3] != row[2]):
+                    yield block()
+                    held, size = [], 0
+                held.append((*row, _stored_ids(ids, row[3])))
+                size += row[3]
+        if held:
             yield block()
 
-    (docs.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
-     .mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
+    encoded.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+
+
+def _stored_ids(ids: pa.Scalar, size: int) -> np.ndarray:
+    """Ids kept in two or four bytes each."""
+    body = ids.as_py()
+    return np.frombuffer(body, "<u2" if len(body) == 2 * size else "<u4")
 
 
-BLOCK_SCHEMA = ("first_doc long, before long, n_tokens long, doc_ids array<long>, lengths array<long>, body binary")
-BLOCK_ARROW = pa.schema([("first_doc", pa.int64()), ("before", pa.int64()), ("n_tokens", pa.int64()),
+BLOCK_SCHEMA = ("part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, body binary")
+BLOCK_ARROW = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
                          ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("body", pa.binary())])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, start (ids of all documents before it), n_tokens, ids.
 
-    `before` counts within one written partition; each partition holds a range of ids, so the
-    partitions' totals, in the order of their first documents, give the rest. There is one
-    total per partition.
+    `before` counts within one part, a range of document ids; the parts' totals give the rest.
+    There is one total for each partition that was written.
     """
     ship_package(spark)
     table = spark.read.parquet(f"{path}/frequencies").toPandas()
     shared = spark.sparkContext.broadcast((table["token"].to_numpy(), table["frequency"].to_numpy()))
-    stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks").withColumn("part", F.col("_metadata.file_path"))
-    parts = stored.groupBy("part").agg(F.min(F.struct(F.col("first_doc").isNotNull(), "first_doc")).alias("first"),
-                                       F.sum("n_tokens").alias("n"))
-    order = Window.orderBy("first", "part").rowsBetween(Window.unboundedPreceding, -1)
+    stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
