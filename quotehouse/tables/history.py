@@ -14,7 +14,10 @@ other date's files alone. The cost of an upsert follows the dates it touches, no
 size of the history.
 
 A run that stops after staging resumes: calling `upsert` again with the same `run_id`
-republishes the complete staged result (publishing is idempotent) and drops it.
+merges what the stopped attempt staged, and the batch, with the target as it is now. The
+staged rows bring back a date whose publishing was cut short, and rows that other runs
+published in the meantime stay. A call removes only the folder it staged itself; a stopped
+attempt's folder stays, and merging it again changes nothing.
 """
 
 from __future__ import annotations
@@ -22,11 +25,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quotehouse.operators.latest import latest_per_key
 from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, PARTITION_COLUMN
@@ -69,7 +73,9 @@ def read_history(spark: SparkSession, path: str, start: dt.date | None = None,
     """
     try:
         df = spark.read.schema(DETAIL_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], DETAIL_SCHEMA)
     if start is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= F.lit(start))
@@ -92,15 +98,9 @@ def dates_filter(dates: Sequence[dt.date | None], column: str = PARTITION_COLUMN
     return cond
 
 
-def partition_folder(target: str, value, column: str = PARTITION_COLUMN) -> str:
-    """Folder of one partition value under a table root (null in the default folder)."""
-    if value is None:
-        text = DEFAULT_PARTITION
-    elif isinstance(value, dt.date):
-        text = value.isoformat()
-    else:
-        text = str(value)
-    return f"{target.rstrip('/')}/{column}={text}"
+def _partition_text(value) -> str:
+    """A partition value as its folder name spells it; null and empty text share one folder."""
+    return DEFAULT_PARTITION if value is None or value == "" else str(value)
 
 
 def read_partitions(spark: SparkSession, target: str, values: Sequence,
@@ -108,11 +108,12 @@ def read_partitions(spark: SparkSession, target: str, values: Sequence,
                     column: str = PARTITION_COLUMN) -> DataFrame:
     """Stored rows of just the given partition values, opening only those folders.
 
-    Listing cost follows the number of partitions asked for, not the size of the table.
+    The table root is listed once. Folder names escape special characters as %XX, so they
+    are compared unescaped.
     """
-    present = set(list_children(spark, target))
-    folders = [partition_folder(target, v, column) for v in values]
-    existing = [f for f in folders if f.rsplit("/", 1)[1] in present]
+    wanted = {f"{column}={_partition_text(v)}" for v in values}
+    existing = [f"{target.rstrip('/')}/{name}" for name in list_children(spark, target)
+                if unquote(name) in wanted]
     if not existing:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("basePath", target)
@@ -138,6 +139,27 @@ def staging_path(target: str, run_id: str) -> str:
     return f"{target.rstrip('/')}__staging/{run_id}"
 
 
+def new_attempt(target: str, run_id: str) -> str:
+    """A fresh folder for one attempt of a run, below the run's staging folder."""
+    return f"{staging_path(target, run_id)}/attempt-{new_run_id()}"
+
+
+def stopped_attempts(spark: SparkSession, target: str, run_id: str,
+                     schema: StructType = DETAIL_SCHEMA) -> DataFrame | None:
+    """Rows that stopped attempts of a run staged completely, or None when there are none.
+
+    An attempt without its success marker never began publishing, so it is passed over.
+    """
+    root = staging_path(target, run_id)
+    attempts = [f"{root}/{name}" for name in list_children(spark, root)
+                if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    rows = None
+    for attempt in attempts:
+        part = spark.read.schema(schema).parquet(attempt).select(*schema.fieldNames())
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def stage_upsert(spark: SparkSession, batch: DataFrame, target: str,
                  run_id: str | None = None,
                  dates: Sequence[dt.date | None] | None = None) -> StagedUpsert:
@@ -151,7 +173,7 @@ def stage_upsert(spark: SparkSession, batch: DataFrame, target: str,
         dates = touched_dates(batch)
     stored = read_partitions(spark, target, dates)
     merged = latest_per_key(stored.unionByName(batch))
-    staging = staging_path(target, run_id)
+    staging = new_attempt(target, run_id)
     write_history(merged, staging)
     return StagedUpsert(target=target, staging=staging, run_id=run_id)
 
@@ -168,33 +190,28 @@ def publish(spark: SparkSession, staged: StagedUpsert,
      .partitionBy(PARTITION_COLUMN).parquet(staged.target))
 
 
-def staged_complete(spark: SparkSession, staging: str) -> bool:
-    """Whether a staging folder holds a completely written result."""
-    return path_exists(spark, f"{staging}/_SUCCESS")
-
-
 def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | None = None,
-           dates: Sequence[dt.date | None] | None = None) -> None:
+           dates: Sequence[dt.date | None] | None = None) -> list[dt.date | None]:
     """Merge a batch into the stored history; rerunning it changes nothing.
 
     Dates the batch carries (null included) end with the newest row per key over their
-    stored rows plus the batch; all other dates keep their files untouched. With a
-    `run_id` whose staged result is already complete, the stopped run is resumed by
-    republishing that result.
+    stored rows plus the batch; all other dates keep their files untouched. With the
+    `run_id` of a stopped run, the rows it staged are merged as part of the batch.
+    Returns the dates rewritten.
     """
-    if run_id is not None:
-        staging = staging_path(target, run_id)
-        if staged_complete(spark, staging):
-            publish(spark, StagedUpsert(target, staging, run_id))
-            remove_own(spark, staging)
-            return
+    batch = batch.select(*DETAIL_COLUMNS)
+    stopped = stopped_attempts(spark, target, run_id) if run_id is not None else None
+    if stopped is not None:
+        batch = stopped.unionByName(batch)
+        dates = None
     if dates is None:
-        dates = touched_dates(batch.select(PARTITION_COLUMN))
+        dates = touched_dates(batch)
     if not dates:
-        return
+        return []
     staged = stage_upsert(spark, batch, target, run_id, dates)
     publish(spark, staged)
     remove_own(spark, staged.staging)
+    return list(dates)
 
 
 def replace_partitioned(spark: SparkSession, df: DataFrame, target: str,
@@ -209,7 +226,7 @@ def replace_partitioned(spark: SparkSession, df: DataFrame, target: str,
     dates is not what a rebuild may do.
     """
     run_id = run_id or new_run_id()
-    staging = staging_path(target, run_id)
+    staging = new_attempt(target, run_id)
     write_history(df, staging)
     new_dates = set(list_children(spark, staging))
     lost = [n for n in list_children(spark, target)
@@ -227,19 +244,25 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
 
     Reads only the target partitions the batch touches, keeps the preferred row per key
     over stored plus new rows, stages the result and publishes it with a dynamic
-    partition overwrite.
+    partition overwrite. A stopped run resumes as in `upsert`. Empty text in the partition
+    column is stored as null, since both share a folder.
     """
-    run_id = run_id or new_run_id()
-    staging = staging_path(target, run_id)
-    if not staged_complete(spark, staging):
-        values = [r[0] for r in batch.select(partition_by).distinct().collect()]
-        if not values:
-            return
-        stored = read_partitions(spark, target, values, batch.schema, partition_by)
-        merged = latest_per_key(stored.unionByName(batch), keys=keys, order=order)
-        (merged.sortWithinPartitions(partition_by, *keys).write.mode("overwrite")
-         .partitionBy(partition_by).parquet(staging))
-    rows = spark.read.schema(batch.schema).parquet(staging).select(*batch.columns)
+    schema, columns = batch.schema, batch.columns
+    stopped = stopped_attempts(spark, target, run_id, schema) if run_id is not None else None
+    if stopped is not None:
+        batch = stopped.unionByName(batch)
+    if isinstance(schema[partition_by].dataType, StringType):
+        batch = batch.withColumn(partition_by, F.when(F.col(partition_by) != "", F.col(partition_by)))
+    values = [r[0] for r in batch.select(partition_by).distinct().collect()]
+    if not values:
+        return
+    stored = read_partitions(spark, target, values, schema, partition_by)
+    merged = latest_per_key(stored.unionByName(batch), keys=keys, order=order)
+    staging = new_attempt(target, run_id or new_run_id())
+    # Grouped by partition value, so that each value's rows go to few files.
+    (merged.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *keys)
+     .write.partitionBy(partition_by).parquet(staging))
+    rows = spark.read.schema(schema).parquet(staging).select(*columns)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(target))
     remove_own(spark, staging)

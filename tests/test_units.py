@@ -19,6 +19,7 @@ from quotehouse.tables import catalog
 from quotehouse.tables.history import (
     publish,
     read_history,
+    merge_latest,
     stage_upsert,
     upsert,
     write_history,
@@ -184,6 +185,39 @@ def test_resume_after_partial_publish(spark, scratch):
     assert resumed == as_set(read_history(spark, clean), DETAIL_COLUMNS)
 
 
+def test_resume_keeps_rows_another_run_published(spark, scratch):
+    target = _history(spark, scratch)
+    stage_upsert(spark, _batch(spark), target, run_id="r1")
+    other = _batch(spark).withColumn("itmsNm", F.lit("other run"))
+    upsert(spark, other, target, run_id="r2")
+    upsert(spark, _batch(spark), target, run_id="r1")
+    clean = _history(spark, os.path.join(scratch, "clean"))
+    upsert(spark, other.unionByName(_batch(spark)), clean)
+    assert (as_set(read_history(spark, target), DETAIL_COLUMNS)
+            == as_set(read_history(spark, clean), DETAIL_COLUMNS))
+
+
+def test_merge_keeps_rows_whose_partition_value_needs_escaping(spark, scratch):
+    target = os.path.join(scratch, "keyed")
+    schema = "id int, seen int, part string"
+
+    def merge(rows):
+        merge_latest(spark, spark.createDataFrame(rows, schema), target, keys=["id"], order=["seen"],
+                     partition_by="part")
+
+    merge([(1, 1, "a:b"), (2, 1, ""), (3, 1, None), (4, 1, "50%"), (5, 1, "한 글")])
+    merge([(1, 2, "a:b"), (6, 2, "a:b"), (7, 2, ""), (8, 2, "50%"), (9, 2, "한 글")])
+    got = {tuple(r) for r in spark.read.schema(schema).parquet(target).select("id", "seen", "part").collect()}
+    assert got == {(1, 2, "a:b"), (6, 2, "a:b"), (2, 1, None), (3, 1, None), (7, 2, None),
+                   (4, 1, "50%"), (8, 2, "50%"), (5, 1, "한 글"), (9, 2, "한 글")}
+
+
+def test_unreadable_history_is_not_taken_for_an_empty_one(spark, scratch):
+    assert read_history(spark, os.path.join(scratch, "absent")).count() == 0
+    with pytest.raises(Exception, match="(?i)scheme|filesystem"):
+        read_history(spark, "nosuchscheme://bucket/history").count()
+
+
 def test_slice_scan_prunes_partitions(spark, scratch):
     target = _history(spark, scratch)
     df = read_history(spark, target, start=D2, end=D2, markets=["KOSPI"])
