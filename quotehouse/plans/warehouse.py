@@ -16,7 +16,13 @@ from quotehouse.schema import DETAIL_COLUMNS
 from quotehouse.session import new_run_id, read_table, work_dir
 from quotehouse.sources.csv import load_csv, read_detail_csv, write_csv
 from quotehouse.tables import catalog
-from quotehouse.tables.history import read_history, replace_partitioned, upsert, write_history
+from quotehouse.tables.history import (
+    read_history,
+    read_partitions,
+    replace_partitioned,
+    upsert,
+    write_history,
+)
 from quotehouse.tables.load_log import log_runs, read_log, runs_of_batches
 
 
@@ -136,13 +142,14 @@ SELECT * EXCLUDE (hit) FROM hist WHERE NOT hit
 UPSERT_RESULT_SQL = upsert_result_sql("SELECT * FROM quote_history", "SELECT * FROM quote_batches")
 
 
-def runs_in_order(batches: DataFrame) -> list[tuple[dt.datetime | None, list[dt.date | None]]]:
+def runs_in_order(batches: DataFrame) -> list[tuple[int | None, list[dt.date | None]]]:
     """Each run stamp with the business dates it carries, oldest run first, null last.
 
-    One aggregation gives every run's dates; its size is runs times dates, bounded by
-    the load schedule and calendar, not by the data volume.
+    Stamps are microseconds since 1970, which no clock change can make ambiguous. One
+    aggregation gives every run's dates; its size is runs times dates, bounded by the load
+    schedule and calendar, not by the data volume.
     """
-    pairs = batches.select("update", "basDt").distinct().collect()
+    pairs = batches.select(F.unix_micros("update"), "basDt").distinct().collect()
     runs: dict = {}
     for stamp, date in pairs:
         runs.setdefault(stamp, []).append(date)
@@ -150,17 +157,52 @@ def runs_in_order(batches: DataFrame) -> list[tuple[dt.datetime | None, list[dt.
     return [(s, runs[s]) for s in stamps]
 
 
+def rows_of_run(batches: DataFrame, stamp: int | None) -> DataFrame:
+    """The rows one run stamped."""
+    return batches.where(F.col("update").eqNullSafe(F.timestamp_micros(F.lit(stamp).cast("long"))))
+
+
 def sequential_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stamped run merged into stored history one at a time, oldest first."""
     _, batches = _tables(spark, tables_dir)
     target = stored_history(spark, tables_dir, "sequential")
     for stamp, dates in runs_in_order(batches):
-        run = batches.where(F.col("update").isNull() if stamp is None
-                            else F.col("update") == F.lit(stamp))
-        upsert(spark, run, target, dates=dates)
+        upsert(spark, rows_of_run(batches, stamp), target, dates=dates)
     return read_history(spark, target)
 
 
+REWRITE_SCHEMA = "run_ts timestamp, basDt date, rows_before long, rows_after long"
+
+
+def rewrite_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates each run's merge rewrote, with their stored rows before and after it.
+
+    Runs are merged one at a time, oldest first. Each run counts the stored rows of just the
+    dates it carries, then merges, then counts them again, and its counts are appended to an
+    audit table beside the history.
+    """
+    _, batches = _tables(spark, tables_dir)
+    target = stored_history(spark, tables_dir, "rewrite-audit")
+    audit = f"{work_dir(spark, 'rewrite-audit')}/audit"
+    spark.createDataFrame([], REWRITE_SCHEMA).write.parquet(audit)
+    for stamp, dates in runs_in_order(batches):
+        before = rows_per_date(spark, target, dates)
+        rewritten = upsert(spark, rows_of_run(batches, stamp), target, dates=dates)
+        after = rows_per_date(spark, target, rewritten)
+        counts = [(stamp, d, before.get(d, 0), after.get(d, 0)) for d in rewritten]
+        (spark.createDataFrame(counts, "stamp long, basDt date, rows_before long, rows_after long")
+         .select(F.timestamp_micros("stamp").alias("run_ts"), "basDt", "rows_before", "rows_after")
+         .coalesce(1).write.mode("append").parquet(audit))
+    return spark.read.schema(REWRITE_SCHEMA).parquet(audit)
+
+
+def rows_per_date(spark: SparkSession, target: str,
+                  dates: list[dt.date | None]) -> dict[dt.date | None, int]:
+    """Stored rows of each given date that has any: at most one count per calendar day."""
+    counts = read_partitions(spark, target, dates).groupBy("basDt").count().collect()
+    return {r["basDt"]: r["count"] for r in counts}
+
+
 def rebuilt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rewritten once so that each key keeps only its newest row."""
     target = stored_history(spark, tables_dir, "rebuild")

@@ -11,9 +11,10 @@ from quotehouse.functions.text import decimal_from_text, integer_from_text, pars
 from quotehouse.operators.batch import EmptyBatchError, market_totals, require_rows, row_count
 from quotehouse.operators.conform import MalformedBatchError, to_detail, value_rejects
 from quotehouse.operators.latest import latest_per_key
+from quotehouse.plans.warehouse import rewrite_audit, rows_of_run, runs_in_order
 from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from quotehouse.session import file_stamps, timestamp_literal, utc
-from quotehouse.sources.csv import land_raw, read_detail_csv, read_landing, write_csv
+from quotehouse.sources.csv import land_raw, load_csv, read_detail_csv, read_landing, write_csv
 from quotehouse.sources.envelope import classify_responses, unnest_responses
 from quotehouse.tables import catalog
 from quotehouse.tables.history import (
@@ -536,3 +537,42 @@ def test_as_of_ignores_later_versions_and_unstamped_rows(spark, scratch):
     assert as_set(at_t1) == sorted([("a", "KOSPI", D1, 100, T1), ("b", "KOSPI", D1, 50, T1)], key=repr)
     at_t2 = history_as_of(spark, folder, as_of=dt.datetime(2024, 1, 4, tzinfo=dt.timezone.utc))
     assert as_set(at_t2) == sorted([("a", "KOSPI", D1, 110, T2), ("b", "KOSPI", D1, 50, T1)], key=repr)
+
+
+def test_numbers_and_line_breaks_survive(spark, scratch):
+    body = ('{"response":{"body":{"items":{"item":[{"basDt":"20240102","itmsNm":"line 1\\nline 2",'
+            '"clpr":1.50,"vs":-12345678.0,"fltRt":1e5,"mkp":"007"}]}}}}')
+    responses = spark.createDataFrame([(1, "20240102", 1, T1, 200, body)], "response_id long, "
+                                      "request_date string, page_no int, fetched_at timestamp, http_status int, body string")
+    records = unnest_responses(responses).records
+    land_raw(records, os.path.join(scratch, "landing"))
+    for df in (records, read_landing(spark, os.path.join(scratch, "landing"))):
+        r = df.collect()
+        assert [(x.itmsNm, x.clpr, x.vs, x.fltRt, x.mkp) for x in r] == [
+            ("line 1\nline 2", "1.50", "-12345678.0", "1e5", "007")]
+
+
+@pytest.mark.parametrize("fault", ["value", "header"])
+def test_typed_load_fails_on_a_fault_in_any_column(spark, scratch, fault):
+    # A made-up bad number, or a made-up header name, in a column that nothing reads later.
+    good = rows(spark, [quote("a", "KOSPI", 1, T1)])
+    bad = (good.withColumn("trqu", F.lit("ten")) if fault == "value" else good.withColumnRenamed("trqu", "volume"))
+    write_csv(bad, os.path.join(scratch, "detail"))
+    with pytest.raises(Exception, match="(?i)malformed|header"):
+        load_csv(spark, os.path.join(scratch, "detail"))
+
+
+def test_rewrite_audit_counts_only_the_dates_of_each_run(spark, scratch):
+    one = rows(spark, [quote("a", "KOSPI", 1, T1), quote("a", "KOSPI", 1, T1), quote("b", "KOSPI", 1, T1, D2)])
+    runs = rows(spark, [quote("a", "KOSPI", 2, T2), quote("c", "KOSPI", 3, T2), quote("d", "KOSPI", 4, None, None)])
+    one.write.parquet(os.path.join(scratch, "quote_history.parquet"))
+    runs.write.parquet(os.path.join(scratch, "quote_batches.parquet"))
+    got = {tuple(r) for r in rewrite_audit(spark, scratch).collect()}
+    assert got == {(T2, D1, 2, 2), (None, None, 0, 1)}
+
+
+def test_runs_in_a_repeated_clock_hour_stay_apart(spark):
+    # 05:30 and 06:30 UTC are both 01:30 in New York on the night the clocks go back.
+    stamps = [dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)]
+    batch = rows(spark, [quote("a", "KOSPI", i, t) for i, t in enumerate(stamps)])
+    assert [rows_of_run(batch, s).first()["clpr"] for s, _ in runs_in_order(batch)] == [0, 1]
