@@ -74,29 +74,18 @@ def market_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_names_per_market_day(batches: DataFrame, lg_k: int = 14,
-                                exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct instrument names per market and business date.
-
-    A HyperLogLog sketch with 2**lg_k buckets (about 0.8% relative error at 14) is built
-    per group as a partial aggregate, so each task ships one small sketch per group.
-    Sketches are not guaranteed exact for small sets, so groups whose estimate falls
-    below `exact_below` are counted exactly in a second pass over just those groups;
-    their true size is far below the threshold, so every small group comes out exact.
+def approx_names_per_market_day(batches: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct instrument names per market and business date, in one pass.
+
+    A theta sketch per group is built as a partial aggregate, so each task ships one small
+    sketch per group. It keeps up to 2**lg_k hashes: groups with fewer names are counted
+    exactly, larger ones within about 1% at 14. Sketches pass over empty text, so every
+    name is given a prefix first.
     """
-    names = batches.where(
-        F.col("mrktCtg").isNotNull() & F.col("basDt").isNotNull()
-    ).select("mrktCtg", "basDt", "itmsNm")
-    estimates = names.groupBy("mrktCtg", "basDt").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("itmsNm", lg_k)).alias("est"))
-    # One row per (market, date) at most: bounded by markets times calendar days.
-    small = estimates.where(F.col("est") < exact_below).select("mrktCtg", "basDt")
-    exact = (names.join(F.broadcast(small), ["mrktCtg", "basDt"], "left_semi")
-             .groupBy("mrktCtg", "basDt")
-             .agg(F.count_distinct("itmsNm").alias("exact")))
-    return (estimates.join(exact, ["mrktCtg", "basDt"], "left")
-            .select("mrktCtg", "basDt",
-                    F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("n_names_est")))
+    names = batches.where(F.col("mrktCtg").isNotNull() & F.col("basDt").isNotNull())
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col("itmsNm")), lg_k)
+    return names.groupBy("mrktCtg", "basDt").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_names_est"))
 
 
 def sanity_rules() -> list[tuple[str, Column]]:
@@ -151,22 +140,83 @@ def price_change_breaks(rows: DataFrame) -> DataFrame:
 def series_gaps(rows: DataFrame) -> DataFrame:
     """Business dates strictly inside an instrument's span on which it has no row.
 
-    The business calendar is every date that occurs at all. Each series' span is
-    expanded day by day (linear in the span), matched to the calendar by an equi-join,
-    and the dates the series does have are removed by an anti-join. No range or cross
-    join is involved.
+    The business calendar is every date that occurs at all. Each row looks up the series'
+    next date, and only the days between the two are listed and kept if they are in the
+    calendar; a series without gaps lists little more than its weekends.
     """
     series = complete_series(rows).select("itmsNm", "mrktCtg", "basDt")
     calendar = series.select("basDt").distinct()
-    spans = series.groupBy("itmsNm", "mrktCtg").agg(
-        F.min("basDt").alias("first"), F.max("basDt").alias("last"))
-    inside = spans.where(F.datediff("last", "first") > 1).select(
+    w = Window.partitionBy("itmsNm", "mrktCtg").orderBy("basDt")
+    followed = series.withColumn("next", F.lead("basDt").over(w))
+    between = followed.where(F.datediff("next", "basDt") > 1).select(
         "itmsNm", "mrktCtg",
-        F.explode(F.sequence(F.date_add("first", 1), F.date_sub("last", 1))).alias("basDt"))
+        F.explode(F.sequence(F.date_add("basDt", 1), F.date_sub("next", 1))).alias("basDt"))
     # The calendar holds one row per business date, so broadcasting it is bounded.
-    business = inside.join(F.broadcast(calendar), "basDt", "left_semi")
-    return business.join(series, ["itmsNm", "mrktCtg", "basDt"], "left_anti").select(
-        "itmsNm", "mrktCtg", "basDt")
+    return between.join(F.broadcast(calendar), "basDt", "left_semi").select("itmsNm", "mrktCtg", "basDt")
+
+
+def month_start(date: str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(F.col(date), "month")
+
+
+def monthly_bars(rows: DataFrame) -> DataFrame:
+    """Open, high, low, close, traded quantity and value of each instrument and month.
+
+    Open and close are the first and last non-null ones of the month.
+    """
+    def dated(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.col("basDt"))
+
+    def total(name: str) -> Column:
+        return F.sum(F.col(name).cast("decimal(28,0)")).cast("decimal(38,0)").alias(name)
+
+    return complete_series(rows).groupBy("itmsNm", "mrktCtg", month_start("basDt").alias("month")).agg(
+        F.min_by("mkp", dated("mkp")).alias("mkp"), F.max("hipr").alias("hipr"), F.min("lopr").alias("lopr"),
+        F.max_by("clpr", dated("clpr")).alias("clpr"), total("trqu"), total("trPrc"),
+        F.count(F.lit(1)).alias("n_days"))
+
+
+def capitalisation_index(rows: DataFrame) -> DataFrame:
+    """Each market's daily capitalisation index, chained over instruments present on both days.
+
+    A row counts towards its date's growth when the instrument's previous row lies on the
+    market's previous date, so listings and delistings leave the level alone. The chain runs
+    over one row per market and date.
+    """
+    series = complete_series(rows).where("mrktTotAmt > 0").select("mrktCtg", "itmsNm", "basDt", "mrktTotAmt")
+    per_pair = Window.partitionBy("mrktCtg", "itmsNm").orderBy("basDt")
+    per_market = Window.partitionBy("mrktCtg").orderBy("basDt")
+    before = series.withColumns({"prev_date": F.lag("basDt").over(per_pair),
+                                 "prev_amt": F.lag("mrktTotAmt").over(per_pair)})
+    wide = "decimal(28,0)"
+    # Growth per market, date and previous date, of which only the market's own previous date counts.
+    grouped = before.groupBy("mrktCtg", "basDt", "prev_date").agg(
+        F.sum(F.col("mrktTotAmt").cast(wide)).alias("now"), F.sum(F.col("prev_amt").cast(wide)).alias("then"),
+        F.count(F.lit(1)).alias("n"))
+    dates = grouped.select("mrktCtg", "basDt").distinct().withColumn("market_prev", F.lag("basDt").over(per_market))
+    common = F.col("prev_date") == F.col("market_prev")
+    daily = grouped.join(dates, ["mrktCtg", "basDt"]).groupBy("mrktCtg", "basDt").agg(
+        F.sum(F.when(common, F.col("now"))).cast("double").alias("now"),
+        F.sum(F.when(common, F.col("then"))).cast("double").alias("then"),
+        F.coalesce(F.sum(F.when(common, F.col("n"))), F.lit(0)).alias("n_common"))
+    growth = F.coalesce(F.log(F.col("now") / F.col("then")), F.lit(0.0))
+    return daily.select("mrktCtg", "basDt", (100 * F.exp(F.sum(growth).over(per_market))).alias("index_level"),
+                        "n_common")
+
+
+def version_timeline(rows: DataFrame) -> DataFrame:
+    """Every version of each quote, with the time it was replaced and whether its values changed.
+
+    A version is one key at one run stamp. Repeats are merged first, so a key has at most one
+    row per run when its versions are put in order.
+    """
+    versions = latest_per_key(rows.where(F.col("update").isNotNull()), keys=[*KEY_COLUMNS, "update"])
+    w = Window.partitionBy(*KEY_COLUMNS).orderBy("update")
+    values = F.struct(*VALUE_COLUMNS)
+    return versions.select(
+        *DETAIL_COLUMNS, F.lead("update").over(w).alias("valid_to"),
+        F.when(F.lag("update").over(w).isNotNull(), ~values.eqNullSafe(F.lag(values).over(w))).alias("changed"))
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:

@@ -18,14 +18,17 @@ from quotehouse.operators.latest import latest_per_key, latest_sql_over
 from quotehouse.operators.profiles import (
     approx_names_per_market_day,
     batch_date_profile,
+    capitalisation_index,
     change_report,
     key_duplicates,
     latest_snapshot,
     market_series,
+    monthly_bars,
     partition_profile,
     price_change_breaks,
     sanity_violations,
     series_gaps,
+    version_timeline,
 )
 from quotehouse.session import read_table, timestamp_literal, utc
 
@@ -298,3 +301,62 @@ SELECT basDt, itmsNm, mrktCtg,
 FROM c
 """
 
+
+# ---------------------------------------------------------------- longer horizons
+
+def instrument_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price bars of every instrument of the merged history."""
+    return monthly_bars(merged_rows(spark, tables_dir))
+
+
+INSTRUMENT_MONTHS_SQL = f"""
+WITH m AS ({MERGED_ROWS_SQL})
+SELECT itmsNm, mrktCtg, CAST(date_trunc('month', basDt) AS DATE) AS month,
+       arg_min(mkp, basDt) FILTER (WHERE mkp IS NOT NULL) AS mkp, max(hipr) AS hipr, min(lopr) AS lopr,
+       arg_max(clpr, basDt) FILTER (WHERE clpr IS NOT NULL) AS clpr,
+       sum(trqu) AS trqu, sum(trPrc) AS trPrc, count(*) AS n_days
+FROM m WHERE basDt IS NOT NULL AND itmsNm IS NOT NULL AND mrktCtg IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily capitalisation index of every market of the merged history."""
+    return capitalisation_index(merged_rows(spark, tables_dir))
+
+
+MARKET_INDEX_SQL = f"""
+WITH m AS (SELECT mrktCtg, itmsNm, basDt, CAST(mrktTotAmt AS HUGEINT) AS amt FROM ({MERGED_ROWS_SQL})
+           WHERE basDt IS NOT NULL AND itmsNm IS NOT NULL AND mrktCtg IS NOT NULL AND mrktTotAmt > 0),
+d AS (SELECT mrktCtg, basDt, lag(basDt) OVER (PARTITION BY mrktCtg ORDER BY basDt) AS prev
+      FROM (SELECT DISTINCT mrktCtg, basDt FROM m)),
+g AS (SELECT d.mrktCtg, d.basDt, count(b.itmsNm) AS n_common,
+             CASE WHEN count(b.itmsNm) > 0 THEN CAST(sum(a.amt) FILTER (WHERE b.itmsNm IS NOT NULL) AS DOUBLE)
+                  / CAST(sum(b.amt) AS DOUBLE) ELSE 1 END AS ratio
+      FROM d JOIN m a USING (mrktCtg, basDt)
+      LEFT JOIN m b ON b.mrktCtg = d.mrktCtg AND b.itmsNm = a.itmsNm AND b.basDt = d.prev
+      GROUP BY d.mrktCtg, d.basDt)
+SELECT mrktCtg, basDt, 100 * product(ratio) OVER (PARTITION BY mrktCtg ORDER BY basDt) AS index_level, n_common
+FROM g
+"""
+
+
+def quote_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored or waiting version of each quote with the period it was current."""
+    return version_timeline(history_and_batches(spark, tables_dir))
+
+
+_VALUES = "(clpr, vs, fltRt, mkp, hipr, lopr, trqu, trPrc, lstgStCnt, mrktTotAmt)"
+QUOTE_VERSIONS_SQL = f"""
+WITH v AS (
+  SELECT * FROM (SELECT * FROM quote_history UNION ALL SELECT * FROM quote_batches) WHERE "update" IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY basDt, itmsNm, mrktCtg, "update"
+    ORDER BY clpr DESC NULLS LAST, vs DESC NULLS LAST, fltRt DESC NULLS LAST, mkp DESC NULLS LAST,
+             hipr DESC NULLS LAST, lopr DESC NULLS LAST, trqu DESC NULLS LAST, trPrc DESC NULLS LAST,
+             lstgStCnt DESC NULLS LAST, mrktTotAmt DESC NULLS LAST, modified DESC NULLS LAST) = 1)
+SELECT *, lead("update") OVER w AS valid_to,
+       CASE WHEN lag("update") OVER w IS NOT NULL
+            THEN CAST({_VALUES} AS VARCHAR) <> lag(CAST({_VALUES} AS VARCHAR)) OVER w END AS changed
+FROM v WINDOW w AS (PARTITION BY basDt, itmsNm, mrktCtg ORDER BY "update")
+"""

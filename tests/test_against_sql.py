@@ -22,6 +22,9 @@ CASES = [
     (reports.quote_sanity, reports.QUOTE_SANITY_SQL),
     (reports.price_change_checks, reports.PRICE_CHANGE_CHECKS_SQL),
     (reports.missing_series_dates, reports.MISSING_SERIES_DATES_SQL),
+    (reports.instrument_months, reports.INSTRUMENT_MONTHS_SQL),
+    (reports.market_index, reports.MARKET_INDEX_SQL),
+    (reports.quote_versions, reports.QUOTE_VERSIONS_SQL),
     (reports.upsert_changes, reports.UPSERT_CHANGES_SQL),
     (raw_batches.audit_stamp, raw_batches.AUDIT_STAMP_SQL),
     (raw_batches.detail_projection, conform.DETAIL_PROJECTION_SQL),

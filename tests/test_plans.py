@@ -10,6 +10,7 @@ JOBS = [
     reports.history_duplicate_keys, reports.partition_profiles, reports.market_daily_series,
     reports.latest_quotes, reports.instrument_series, reports.quote_sanity,
     reports.price_change_checks, reports.missing_series_dates, reports.upsert_changes,
+    reports.instrument_months, reports.market_index, reports.quote_versions,
     raw_batches.detail_projection, raw_batches.raw_value_rejects, raw_batches.market_daily_totals,
     raw_batches.code_collisions, envelopes.envelope_health, envelopes.request_states,
     envelopes.envelope_rows, models.quote_anomalies,
@@ -36,3 +37,11 @@ def test_gaps_scan_reads_only_key_columns(spark):
         .executedPlan().toString()
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
     assert schemas and all("clpr" not in s for s in schemas)
+
+
+def test_gaps_need_no_anti_join_and_scores_no_self_join(spark):
+    plan = reports.missing_series_dates(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan
+    history = reports.merged_rows(spark, data_dir("sf0.001"))
+    series = models.priced_series(history)._jdf.queryExecution().executedPlan().toString()
+    assert {"hipr", "lopr"} <= set(models.priced_series(history).columns) and "Join" not in series
