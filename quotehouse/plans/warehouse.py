@@ -171,29 +171,24 @@ def sequential_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, target)
 
 
-REWRITE_SCHEMA = "run_ts timestamp, basDt date, rows_before long, rows_after long"
-
-
 def rewrite_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates each run's merge rewrote, with their stored rows before and after it.
 
-    Runs are merged one at a time, oldest first. Each run counts the stored rows of just the
-    dates it carries, then merges, then counts them again, and its counts are appended to an
-    audit table beside the history.
+    Runs are merged one at a time, oldest first. After each merge the stored rows of just the
+    dates it rewrote are counted; they are also what the next run on those dates finds. The
+    report has one row per run and date, bounded by the load schedule and calendar.
     """
-    _, batches = _tables(spark, tables_dir)
+    history, batches = _tables(spark, tables_dir)
     target = stored_history(spark, tables_dir, "rewrite-audit")
-    audit = f"{work_dir(spark, 'rewrite-audit')}/audit"
-    spark.createDataFrame([], REWRITE_SCHEMA).write.parquet(audit)
+    stored = {r["basDt"]: r["count"] for r in history.groupBy("basDt").count().collect()}
+    audit = []
     for stamp, dates in runs_in_order(batches):
-        before = rows_per_date(spark, target, dates)
         rewritten = upsert(spark, rows_of_run(batches, stamp), target, dates=dates)
         after = rows_per_date(spark, target, rewritten)
-        counts = [(stamp, d, before.get(d, 0), after.get(d, 0)) for d in rewritten]
-        (spark.createDataFrame(counts, "stamp long, basDt date, rows_before long, rows_after long")
-         .select(F.timestamp_micros("stamp").alias("run_ts"), "basDt", "rows_before", "rows_after")
-         .coalesce(1).write.mode("append").parquet(audit))
-    return spark.read.schema(REWRITE_SCHEMA).parquet(audit)
+        audit += [(stamp, d, stored.get(d, 0), after.get(d, 0)) for d in rewritten]
+        stored.update(after)
+    counts = spark.createDataFrame(audit, "stamp long, basDt date, rows_before long, rows_after long")
+    return counts.select(F.timestamp_micros("stamp").alias("run_ts"), "basDt", "rows_before", "rows_after")
 
 
 def rows_per_date(spark: SparkSession, target: str,
