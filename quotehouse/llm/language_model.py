@@ -1,17 +1,16 @@
 """Log probability of documents under a probabilistic suffix tree learned from the corpus.
 
-The tree predicts the next byte of a word from the bytes before it. A context of up to
-DEPTH bytes is retained only if its next-byte distribution diverges enough from that of its
-parent, the context without its oldest byte. Each distribution is smoothed towards its
-parent's, and the longest retained suffix of what was read gives the prediction. Contexts
-start at a word's beginning, so a word has the same probability wherever it stands: every
-distinct word is scored once, and a document's score is the sum over its words. The
-distribution over whole words starts from their training counts and is smoothed towards the
-tree's; words never seen in training are one outcome, counted once, as in the unigram baseline.
-
-Word counts and scores of a corpus don't fit one machine. The most frequent words, at most
-FREQUENT, are shipped to all tasks, where they settle most of every text; the other words meet
-their scores in a join.
+The tree predicts the next byte of a text from the bytes before it, across word borders. A
+context of up to DEPTH bytes is retained only if its next-byte distribution diverges enough from
+that of its parent, the context without its oldest byte. Each distribution is smoothed towards
+its parent's, and the longest retained suffix of what was read gives the prediction. A text's
+score is the sum over its bytes, read with A-Z as a-z and white space as one space.
+
+Neither the tree nor the word counts of the baseline fit one machine. The tree is a stored table.
+Texts are read in blocks; the distinct grams of a block (a context with its next byte) meet their
+log probabilities in a join, and go back to the block's texts. Contexts that end in the same two
+bytes form a branch, which is learned and applied on its own. For the baseline, the most frequent
+words, at most FREQUENT, are shipped to all tasks; the others meet their scores in a join.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from quotehouse.session import read_table
 
 DEPTH = 5
 FREQUENT = 1 << 18
+BLOCK_BYTES = 32 << 20
 
 # Of all next bytes read, a context must precede this share: a tree has at most DEPTH / LEAST_SHARE
 # contexts, whatever the corpus.
@@ -37,17 +39,14 @@ LEAST_SHARE = 1e-5
 LEAST_GAIN = 10.0
 SMOOTHING = 4.0
 
-WORD_END, TEXT_END = 0x20, 0x0A
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+TEXT_END = 0x0A
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[65:91] += 32
+_FOLD[9:14] = 32
 
-
-def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased bytes of the given places end to end, and their offsets."""
-    sizes = ends - starts
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-    return _LOWER[data[places]], offsets
+TREE = "context long, next int, n long"
+# The newest two bytes of a context.
+BRANCH = "cast({} & 65535 as int) as branch"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,34 +54,97 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_chunks(batch.column("text")):
             starts, ends, counts = word_places(data, offsets)
-            _, index, inverse, n = np.unique(hash_places(data, starts, ends), return_index=True,
-                                             return_inverse=True, return_counts=True)
-            seen = np.bincount(inverse, np.repeat(training[first:end], counts), len(index)).astype(np.int64)
-            body, cuts = gathered(data, starts[index], ends[index])
-            words = pa.LargeStringArray.from_buffers(len(index), pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(body))
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(seen), pa.array(n)],
-                                             names=["word", "c", "n"])
+            keys, inverse, n = np.unique(hash_places(data, starts, ends), return_inverse=True, return_counts=True)
+            seen = np.bincount(inverse, np.repeat(training[first:end], counts), len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen), pa.array(n)],
+                                             names=["key", "c", "n"])
 
 
-def contexts_of(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of every word, and the end of each: word number, next byte, last DEPTH bytes.
+def grams_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of every text, and of each text's end; and the grams of each text.
 
-    The bytes before are packed into one integer, the newest lowest, with the word's start as
-    WORD_END and nothing (zero) before it.
+    A gram packs a byte (lowest) and the DEPTH bytes before it. Before a text stands the end of
+    another, and nothing (zero) before that.
     """
-    sizes = np.diff(offsets) + 1
+    body = _FOLD[data]
+    space = body == 32
+    # A space is kept before a word, unless the word is its text's first.
+    starts, _, counts = word_places(data, offsets)
+    kept = ~space
+    inner = np.ones(len(starts), bool)
+    inner[(np.cumsum(counts) - counts)[counts > 0]] = False
+    kept[starts[inner] - 1] = True
+    sizes = np.diff(np.concatenate(([0], np.cumsum(kept)))[offsets]) + 1
     ends = np.cumsum(sizes)
-    following = np.full(int(ends[-1]) if len(ends) else 0, WORD_END, np.uint8)
+    following = np.full(int(ends[-1]) if len(ends) else 0, TEXT_END, np.uint8)
     inside = np.ones(len(following), bool)
     inside[ends - 1] = False
-    following[inside] = body
-    place = np.arange(len(following)) - np.repeat(ends - sizes, sizes)
-    packed = np.zeros(len(following), np.int64)
+    following[inside] = body[kept]
+    grams = following.astype(np.int64)
     for back in range(1, DEPTH + 1):
-        before = np.zeros(len(following), np.int64)
-        before[back:] = following[:-back]
-        packed |= np.where(place >= back, before, np.where(place == back - 1, WORD_END, 0)) << (8 * (back - 1))
-    return np.repeat(np.arange(len(sizes)), sizes), following, packed
+        grams[back:] |= following[:-back].astype(np.int64) << (8 * back)
+    # The first bytes of a text don't see the one before it, only its end.
+    for place in range(DEPTH):
+        at = (ends - sizes)[sizes > place] + place
+        grams[at] = (grams[at] & ((1 << (8 * (place + 1))) - 1)) | (TEXT_END << (8 * (place + 1)))
+    return grams, sizes
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sum of each."""
+    found, inverse = np.unique(keys, return_inverse=True)
+    return found, np.bincount(inverse, n, len(found)).astype(np.int64)
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and how often each occurs; faster than by way of an order."""
+    keys = np.sort(keys)
+    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
+    return keys[new], np.diff(np.append(new, len(keys)))
+
+
+def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give neighbouring texts of about BLOCK_BYTES together the number of their block."""
+    first, read = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        sizes = np.array(pc.binary_length(batch.column("text")).fill_null(0), np.int64)
+        ends = read + np.cumsum(sizes)
+        read = int(ends[-1]) if len(ends) else read
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + (ends - sizes) // BLOCK_BYTES)],
+                                         names=[*batch.schema.names, "block"])
+
+
+def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct grams of each block with their training counts."""
+    block, parts = None, []
+
+    def merged() -> pa.RecordBatch:
+        grams, c = summed(*map(np.concatenate, zip(*parts)))
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams), pa.array(c)],
+                                          names=["block", "gram", "c"])
+
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for low, high in zip(edges, edges[1:]):
+            if low == high:
+                continue
+            if parts and blocks[low] != block:
+                yield merged()
+                parts = []
+            block = blocks[low]
+            part = batch.slice(low, high - low)
+            held_out = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+            for first, end, data, offsets in text_chunks(part.column("text")):
+                grams, sizes = grams_of(data, offsets)
+                held = np.repeat(held_out[first:end], sizes)
+                parts.append(_runs(grams[~held]))
+                unseen = _runs(grams[held])[0]
+                parts.append((unseen, np.zeros(len(unseen), np.int64)))
+            if sum(len(p[0]) for p in parts) > 4 << 20:
+                parts = [summed(*map(np.concatenate, zip(*parts)))]
+    if parts:
+        yield merged()
 
 
 def suffix(packed: np.ndarray, length: int) -> np.ndarray:
@@ -90,44 +152,39 @@ def suffix(packed: np.ndarray, length: int) -> np.ndarray:
     return (packed & ((1 << (8 * length)) - 1)) | (length << 56)
 
 
-def _word_buffers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = [(data, offsets) for _, _, data, offsets in text_chunks(words)]
-    base = np.cumsum([0, *[len(d) for d, _ in parts]])
-    return (np.concatenate([d for d, _ in parts]),
-            np.concatenate([[0], *[o[1:] + b for (_, o), b in zip(parts, base)]]).astype(np.int64))
-
+def retained(grams: np.ndarray, n: np.ndarray, lengths: range, parents: np.ndarray, parent_n: np.ndarray,
+             least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows (context, next, n) of the contexts of these lengths that differ enough from their parents.
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        word, following, packed = contexts_of(*_word_buffers(batch.column("word")))
-        weight = batch.column("c").to_numpy()[word].astype(np.float64)
-        for length in range(DEPTH + 1):
-            # A context that reaches beyond the word's start has a zero as its oldest byte.
-            real = (packed >> (8 * (length - 1))) & 255 > 0 if length else np.ones(len(packed), bool)
-            keys, inverse = _pairs(suffix(packed, length)[real], following[real])
-            n = np.bincount(inverse, weight[real], len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1].astype(np.int32)), pa.array(n)],
-                                             names=["context", "next", "n"])
+    `parents` are the pairs of context and next byte of the length below, ascending.
+    """
+    found = []
+    for length in lengths:
+        pairs, count = summed(grams & ((1 << (8 * (length + 1))) - 1), n)
+        number, total = _totals(pairs, count)
+        above, above_total = _totals(parents, parent_n)
+        at = np.searchsorted(parents, pairs & ((1 << (8 * length)) - 1))
+        gain = np.bincount(number, count * np.log(count / total[number] * above_total[above[at]] / parent_n[at]))
+        kept = ((gain >= LEAST_GAIN) & (total >= least))[number]
+        found.append((suffix(pairs[kept] >> 8, length), pairs[kept] & 255, count[kept]))
+        parents, parent_n = pairs, count
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _pairs(contexts: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs and, for each input pair, its number."""
-    length = contexts[0] >> 56 if len(contexts) else 0
-    joined = ((contexts & ((1 << 56) - 1)) << 8) | following
-    found, inverse = np.unique(joined, return_inverse=True)
-    return np.stack(((found >> 8) | (length << 56), found & 255), 1), inverse
+def _totals(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each pair's context, and the contexts' totals."""
+    _, number = np.unique(pairs >> 8, return_inverse=True)
+    return number, np.bincount(number, n)
 
 
 class SuffixTree:
-    """The retained contexts with their next-byte counts."""
+    """Retained contexts with their next-byte counts."""
 
-    def __init__(self, rows: list[tuple[int, int, int]]):
-        table = np.array(sorted(rows), np.int64).reshape(-1, 3)
-        self.contexts, number = np.unique(table[:, 0], return_inverse=True)
-        self.total = np.bincount(number, table[:, 2], len(self.contexts))
-        self.pairs, self.count = number * 256 + table[:, 1], table[:, 2].astype(np.float64)
+    def __init__(self, contexts: np.ndarray, following: np.ndarray, n: np.ndarray):
+        order = np.lexsort((following, contexts))
+        self.contexts, number = np.unique(contexts[order], return_inverse=True)
+        self.total = np.bincount(number, n[order], len(self.contexts))
+        self.pairs, self.count = number * 256 + following[order], n[order].astype(np.float64)
 
     def log10(self, packed: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Log probability of each byte after the bytes packed before it."""
@@ -144,37 +201,75 @@ class SuffixTree:
             p[known] = (n + SMOOTHING * p[known]) / (self.total[at[known]] + SMOOTHING)
         return np.log10(p)
 
-    def words(self, body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log probability of each word with its end."""
-        word, following, packed = contexts_of(body, offsets)
-        return np.bincount(word, self.log10(packed, following), len(offsets) - 1)
-
-
-def retained_contexts(counts: DataFrame) -> DataFrame:
-    """Of context, next, n: the rows of contexts frequent and different enough to be kept."""
-    counts = counts.withColumn("length", F.shiftright("context", 56))
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"))
-    rows = stage(counts.join(totals, "context"), "contexts")
-    everything = rows.where("length = 0").agg(F.sum("n")).first()[0] or 0
-    parent = F.when(F.col("length") > 0, F.expr(
-        "(context & (shiftleft(1L, cast(8 * (length - 1) as int)) - 1)) | shiftleft(length - 1, 56)"))
-    children = rows.where(F.col("total") >= LEAST_SHARE * everything).withColumn("parent", parent)
-    parents = rows.select(F.col("context").alias("parent"), "next", F.col("n").alias("parent_n"),
-                          F.col("total").alias("parent_total"))
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / (F.col("parent_n") / F.col("parent_total"))))
-    kept = children.where("length > 0").join(parents, ["parent", "next"]).groupBy("context").agg(
-        gain.alias("gain")).where(F.col("gain") >= LEAST_GAIN).select("context")
-    return children.join(kept, "context", "left_semi").union(children.where("length = 0")).select("context", "next", "n")
-
-
-def fit_tree(words: DataFrame, n_texts: int) -> SuffixTree:
-    """The tree of a training corpus given by its distinct words and counts (word, c)."""
-    ends = words.sparkSession.createDataFrame(
-        [(0, TEXT_END, n_texts), (WORD_END | (1 << 56), TEXT_END, n_texts)] if n_texts else [],
-        "context long, next int, n long")
-    counts = (words.where("c > 0").select("word", "c").mapInArrow(_count_contexts, "context long, next int, n long")
-              .union(ends).groupBy("context", "next").agg(F.sum("n").alias("n")))
-    return SuffixTree([tuple(r) for r in retained_contexts(counts).collect()])
+
+def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [table.column(c).to_numpy().astype(np.int64) for c in names]
+
+
+def fit_tree(grams: DataFrame) -> DataFrame:
+    """The tree of a training corpus given by its distinct grams and counts (gram, c).
+
+    Returns context, next and n. Contexts of two bytes and more are learned branch by branch.
+    """
+    spark = grams.sparkSession
+    seen = grams.where("c > 0")
+    # At most 65,536 rows: pairs of bytes.
+    pairs = seen.groupBy(F.expr("gram & 65535").alias("pair")).agg(F.sum("c").alias("n")).toPandas()
+    pair, n = summed(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+    least = LEAST_SHARE * n.sum()
+    first, first_n = summed(pair & 255, n)
+    short = retained(pair, n, range(1, 2), first, first_n, least) if len(pair) else (first, first, first)
+    rows = zip(*(np.concatenate(x).tolist() for x in zip((np.zeros_like(first), first, first_n), short)))
+
+    def learn(branch: pa.Table) -> pa.Table:
+        gram, c = _columns(branch, "gram", "c")
+        above = pair >> 8 == (gram[0] >> 8) & 255
+        context, following, count = retained(gram, c, range(2, DEPTH + 1), pair[above], n[above], least)
+        return pa.table([context, following.astype(np.int32), count], names=["context", "next", "n"])
+
+    return (seen.groupBy(F.expr(BRANCH.format("shiftright(gram, 8)"))).applyInArrow(learn, TREE)
+            .union(spark.createDataFrame(list(rows), TREE)))
+
+
+def score_grams(grams: DataFrame, tree: DataFrame) -> DataFrame:
+    """The log probability of each gram's last byte after those before it: gram, score."""
+    # At most 65,792 rows: those of no byte and of one.
+    short = [x.astype(np.int64) for x in tree.where(f"context < {2 << 56}").toPandas().to_numpy().T]
+
+    def score(key: tuple, branch: pa.Table, contexts: pa.Table) -> pa.Table:
+        gram, = _columns(branch, "gram")
+        above = (short[0] == 0) | (short[0] & 255 == key[0].as_py() & 255)
+        rows = [np.concatenate((a[above], b)) for a, b in zip(short, _columns(contexts, "context", "next", "n"))]
+        return pa.table([gram, SuffixTree(*rows).log10(gram >> 8, gram & 255)], names=["gram", "score"])
+
+    return grams.select("gram").groupBy(F.expr(BRANCH.format("shiftright(gram, 8)"))).cogroup(
+        tree.where(f"context >= {2 << 56}").groupBy(F.expr(BRANCH.format("context")))).applyInArrow(
+        score, "gram long, score double")
+
+
+def _score_block(texts: pa.Table, scored: pa.Table) -> pa.Table:
+    """The score of each text of a block, given those of the block's grams."""
+    known, score = scored.column("gram").to_numpy(), scored.column("score").to_numpy()
+    order = np.argsort(known)
+    known, score = known[order], score[order]
+    sums = [np.zeros(0)]
+    for part in texts.column("text").chunks:
+        for _, _, data, offsets in text_chunks(part):
+            grams, sizes = grams_of(data, offsets)
+            sums.append(np.add.reduceat(score[np.searchsorted(known, grams)], np.cumsum(sizes) - sizes))
+    return pa.table([texts.column("doc_id"), texts.column("held_out"), np.concatenate(sums)],
+                    names=["doc_id", "held_out", "score"])
+
+
+def tree_scores(docs: DataFrame) -> DataFrame:
+    """The score of each row of doc_id, text and held_out under the tree of those not held out."""
+    texts = stage(docs.mapInArrow(_number_blocks, "doc_id long, text string, held_out boolean, block long"), "texts")
+    found = stage(texts.select("text", "held_out", "block").mapInArrow(_block_grams, "block long, gram long, c long"),
+                  "block-grams")
+    grams = stage(found.groupBy("gram").agg(F.sum("c").alias("c")), "grams")
+    scored = stage(score_grams(grams, stage(fit_tree(grams), "tree")), "gram-scores")
+    return texts.groupBy("block").cogroup(found.join(scored, "gram").select("block", "gram", "score").groupBy("block")
+                                          ).applyInArrow(_score_block, "doc_id long, held_out boolean, score double")
 
 
 def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -183,46 +278,26 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     `docs` has doc_id, text and the boolean `held_out`. Returns doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score (unigrams with add-one smoothing) and score (the suffix
     tree). Every text ends with an end token; a null or empty text has only that. Rows that
-    share an id and a held_out value are scored as one text that holds all their words. An
-    empty training part leaves all bytes equally likely.
+    share an id and a held_out value have their sums in one row. An empty training part leaves
+    all bytes equally likely.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(held_out).alias("held_out"))
-    words = stage(docs.select("text", "held_out").mapInArrow(_count_words, "word string, c long, n long")
-                  .groupBy("word").agg(F.sum("c").alias("c"), F.sum("n").alias("n")), "words")
+    words = stage(docs.select("text", "held_out").mapInArrow(_count_words, "key long, c long, n long")
+                  .groupBy("key").agg(F.sum("c").alias("c"), F.sum("n").alias("n")), "words")
     n_texts = docs.where(~F.col("held_out")).count()
     sums = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
     train_tokens, distinct = sums[0] + n_texts, sums[1] + (n_texts > 0)
-    tree = spark.sparkContext.broadcast(fit_tree(words, n_texts))
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, data, offsets in text_chunks(batch.column("word")):
-                keys = hash_places(data, offsets[:-1], offsets[1:]).view(np.int64)
-                part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), part.column("c"), part.column("n"), pa.array(tree.value.words(data, offsets))],
-                    names=["key", "c", "n", "tree"])
-
-    spelled = stage(words.mapInArrow(score_words, "key long, c long, n long, tree double"), "spelled")
-    end_tree = 10 ** float(tree.value.log10(np.array([WORD_END]), np.array([TEXT_END]))[0])
-    # The tree's share of all training words together; each word's smoothing is its part of it.
-    known_share = (spelled.where("c > 0").agg(F.sum(F.pow(F.lit(10.0), "tree"))).first()[0] or 0.0) + end_tree
     outcomes = train_tokens + distinct + 1
-    smoothed = F.col("c") + F.pow(F.lit(10.0), "tree") * (distinct / known_share)
-    scores = spelled.select(
-        "key", "n", (F.col("c") > 0).alias("known"), F.log10((F.col("c") + 1) / outcomes).alias("base"),
-        F.log10(F.when(F.col("c") > 0, smoothed).otherwise(1) / outcomes).alias("score"))
-    scores = stage(scores, "scores")
+    scores = words.select("key", "n", (F.col("c") > 0).alias("known"), F.log10((F.col("c") + 1) / outcomes).alias("base"))
     least = _frequency_limit(scores)
-    frequent = scores.where(F.col("n") >= least).select("key", "known", "base", "score").toPandas().sort_values("key")
+    frequent = scores.where(F.col("n") >= least).select("key", "known", "base").toPandas().sort_values("key")
     table = spark.sparkContext.broadcast(tuple(frequent[c].to_numpy() for c in frequent))
-    end_score = float(np.log10((n_texts + end_tree * distinct / known_share if n_texts else 1) / outcomes))
     end_base = float(np.log10((n_texts + 1) / outcomes))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, known, base, score = table.value
+        keys, known, base = table.value
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 starts, ends, counts = word_places(data, offsets)
@@ -237,17 +312,18 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
                     [part.column("doc_id"), part.column("held_out"), pa.array(counts + 1),
                      pa.array(np.bincount(text[hit], known[at], n).astype(np.int64) + (n_texts > 0)),
                      pa.array(np.bincount(text[hit], base[at], n) + end_base),
-                     pa.array(np.bincount(text[hit], score[at], n) + end_score),
                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(rare))).astype(np.int32)),
                                               pa.array(found[~hit]))],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "base", "rare"])
 
     parts = stage(docs.mapInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, "
-                                          "score double, rare array<long>"), "document-scores")
+                                          "rare array<long>"), "document-scores")
+    none = F.lit(0).cast("long")
     rest = (parts.select("doc_id", "held_out", F.explode("rare").alias("key"))
             .join(scores.where(F.col("n") < least), "key")
-            .select("doc_id", "held_out", F.lit(0).cast("long"), F.col("known").cast("long"), "base", "score"))
-    return parts.drop("rare").union(rest).groupBy("doc_id", "held_out").agg(
+            .select("doc_id", "held_out", none, F.col("known").cast("long"), "base", F.lit(0.0)))
+    tree = tree_scores(docs).select("doc_id", "held_out", none, none, F.lit(0.0), "score")
+    return parts.drop("rare").withColumn("score", F.lit(0.0)).union(rest).union(tree).groupBy("doc_id", "held_out").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score"))

@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from quotehouse.llm import language_model
-from quotehouse.llm.language_model import fit_tree, score_documents
+from quotehouse.llm.language_model import SuffixTree, fit_tree, grams_of, score_documents
 
 
 def tokens(text):
@@ -34,13 +35,19 @@ def test_scores(spark, monkeypatch, frequent):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out, len(ts), sum(t in seen for t in ts), total)
         assert r.base_score == pytest.approx(sum(math.log10((seen[t] + 1) / (total + distinct + 1)) for t in ts))
         assert r.score < 0
-    held = [r for r in found.values() if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    # The texts' log probability under the rule that made them is the best that a model can reach.
+    held = [(i, text.split()) for i, text, held_out, _ in rows[:200] if held_out]
+    best = sum(math.log10(1 / 60) + sum(math.log10(1 / 6) - math.log10(7) * len(re.findall("|".join(parts), w)) for w in ws)
+               for _, ws in held)
+    assert 1.1 * best < sum(found[i].score for i, _ in held) < best
 
 
 def test_next_byte_distributions_sum_to_one(spark):
-    words = spark.createDataFrame([("there", 500), ("then", 300), ("other", 200), ("é", 9), ("unseen", 0)], "word string, c long")
-    tree = fit_tree(words, 40)
+    text = " ".join(["there"] * 500 + ["then"] * 300 + ["other"] * 200 + ["é"] * 9)
+    offsets = np.array([0, len(text.encode())])
+    grams, _ = grams_of(np.frombuffer(text.encode(), np.uint8), offsets)
+    counts = spark.createDataFrame([(int(g), 1) for g in grams], "gram long, c long").groupBy("gram").sum("c")
+    tree = SuffixTree(*fit_tree(counts.toDF("gram", "c")).toPandas().to_numpy(np.int64).T)
     following = np.arange(256)
     for before in (b" ", b" the", b"other", b" zz", b""):
         packed = np.full(256, int.from_bytes(before[-5:], "big"))
@@ -48,5 +55,18 @@ def test_next_byte_distributions_sum_to_one(spark):
     assert len(tree.contexts) > 3
 
 
+def test_order_and_spelling_count(spark):
+    # Made-up sentences; the held-out ones differ only in their words' order or in one word unseen in training.
+    rows = [(i, "a cat sat on the mat. " * 3, False) for i in range(60)]
+    rows += [(100, "A cat  sat on the\nmat.", True), (101, "mat. the on sat cat a", True),
+             (102, "a cat sat on the cat.", True), (103, "a cat sat on the qxz.", True)]
+    found = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+             .collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 5
+    assert found[102].base_score == pytest.approx(found[103].base_score)
+    assert found[102].score > found[103].score + 3
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string, held_out boolean")).count() == 0
