@@ -32,9 +32,6 @@ DEPTH = 5
 FREQUENT = 1 << 18
 BLOCK_BYTES = 32 << 20
 
-# Of all next bytes read, a context must precede this share: a tree has at most DEPTH / LEAST_SHARE
-# contexts, whatever the corpus.
-LEAST_SHARE = 1e-5
 # Divergence from the parent times the context's count, in nats.
 LEAST_GAIN = 10.0
 SMOOTHING = 4.0
@@ -152,8 +149,8 @@ def suffix(packed: np.ndarray, length: int) -> np.ndarray:
     return (packed & ((1 << (8 * length)) - 1)) | (length << 56)
 
 
-def retained(grams: np.ndarray, n: np.ndarray, lengths: range, parents: np.ndarray, parent_n: np.ndarray,
-             least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def retained(grams: np.ndarray, n: np.ndarray, lengths: range, parents: np.ndarray,
+             parent_n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows (context, next, n) of the contexts of these lengths that differ enough from their parents.
 
     `parents` are the pairs of context and next byte of the length below, ascending.
@@ -165,7 +162,7 @@ def retained(grams: np.ndarray, n: np.ndarray, lengths: range, parents: np.ndarr
         above, above_total = _totals(parents, parent_n)
         at = np.searchsorted(parents, pairs & ((1 << (8 * length)) - 1))
         gain = np.bincount(number, count * np.log(count / total[number] * above_total[above[at]] / parent_n[at]))
-        kept = ((gain >= LEAST_GAIN) & (total >= least))[number]
+        kept = (gain >= LEAST_GAIN)[number]
         found.append((suffix(pairs[kept] >> 8, length), pairs[kept] & 255, count[kept]))
         parents, parent_n = pairs, count
     return tuple(map(np.concatenate, zip(*found)))
@@ -216,15 +213,14 @@ def fit_tree(grams: DataFrame) -> DataFrame:
     # At most 65,536 rows: pairs of bytes.
     pairs = seen.groupBy(F.expr("gram & 65535").alias("pair")).agg(F.sum("c").alias("n")).toPandas()
     pair, n = summed(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
-    least = LEAST_SHARE * n.sum()
     first, first_n = summed(pair & 255, n)
-    short = retained(pair, n, range(1, 2), first, first_n, least) if len(pair) else (first, first, first)
+    short = retained(pair, n, range(1, 2), first, first_n) if len(pair) else (first, first, first)
     rows = zip(*(np.concatenate(x).tolist() for x in zip((np.zeros_like(first), first, first_n), short)))
 
     def learn(branch: pa.Table) -> pa.Table:
         gram, c = _columns(branch, "gram", "c")
         above = pair >> 8 == (gram[0] >> 8) & 255
-        context, following, count = retained(gram, c, range(2, DEPTH + 1), pair[above], n[above], least)
+        context, following, count = retained(gram, c, range(2, DEPTH + 1), pair[above], n[above])
         return pa.table([context, following.astype(np.int32), count], names=["context", "next", "n"])
 
     return (seen.groupBy(F.expr(BRANCH.format("shiftright(gram, 8)"))).applyInArrow(learn, TREE)

@@ -55,6 +55,12 @@ def test_next_byte_distributions_sum_to_one(spark):
     assert len(tree.contexts) > 3
 
 
+def test_rare_contexts_are_retained_in_a_large_corpus(spark):
+    rows = [(int.from_bytes(g, "big"), c) for g, c in [(b"banana", 10**9), (b"ananas", 10**9), (b"xqxqxz", 20), (b"bqxqxa", 20)]]
+    tree = fit_tree(spark.createDataFrame(rows, "gram long, c long"))
+    assert (int.from_bytes(b"xqxqx", "big") | 5 << 56) in {r.context for r in tree.collect()}
+
+
 def test_order_and_spelling_count(spark):
     # Made-up sentences; the held-out ones differ only in their words' order or in one word unseen in training.
     rows = [(i, "a cat sat on the mat. " * 3, False) for i in range(60)]
