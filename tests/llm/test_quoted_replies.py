@@ -9,6 +9,21 @@ def at(minute):
     return dt.datetime(2024, 5, 1 + minute // 1440, (minute // 60) % 24, minute % 60, tzinfo=dt.timezone.utc)
 
 
+def test_partial_quotes_and_quoted_attributions(spark):
+    rows = [
+        (1, at(0), "ann", "Hi all,\n\nshall we meet at noon?\n\nIs the room free?\n\nAnn"),
+        (2, at(1), "bob", "On Monday ann wrote:\n> shall we meet\n> at noon?\nYes.\n> Is the room free?\nNo."),
+        (3, at(2), "eve", "Pity.\n\nOn Monday bob wrote:\n> On Monday ann wrote:\n>> shall we meet\n>> at noon?\n> Yes.\n"
+                          ">> Is the room free?\n> No."),
+        (4, at(3), "joe", "Hi all,\n\nlunch is ready.\n\nAnn"),
+        (5, at(4), "bob", "Fine.\n> Hi all,\n>\n> this was never sent here.\n>\n> Ann"),
+        (6, at(5), "eve", "Now.\n\nOn Monday bob wrote:\n> Pity.\n>\n> On Monday bob wrote:\n>> Yes."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, sent_at timestamp, author string, text string")
+    found = {r.message_id: r.parent_id for r in conversations_from_quotes(messages).collect()}
+    assert found == {1: None, 2: 1, 3: 2, 4: None, 5: None, 6: 3}
+
+
 def test_replies_are_linked_and_ordered(spark):
     rows = [
         (10, at(0), "ann", "Shall we meet?\nAt  noon."),
