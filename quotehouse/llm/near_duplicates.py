@@ -15,13 +15,14 @@ reaches a threshold; linked documents form groups, and one document of each grou
    blocks is one task of bounded size; a task returns only the links that connect its
    classes, never all pairs.
 
-A pair exactly at the similarity of 0.85 has fewer than 40 equal coordinates of 64 about
-twice in a million; more similar pairs are missed less often.
+The match threshold follows from the similarity asked for: a pair exactly at it has fewer equal
+coordinates at most MISSED of the time; more similar pairs are missed less often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,8 @@ from quotehouse.llm.words import mix, shingle_sets, text_chunks
 from quotehouse.session import read_table
 
 COORDINATES = 64
-MATCHES = 40
 SIMILARITY_PERCENT = 85
+MISSED = 3e-6
 
 # Shingles compared in one task, from each of two blocks; a class counts 200 more, so that
 # a block holds at most 2000 classes.
@@ -47,6 +48,16 @@ _FACTORS = _seeds.integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64
 _SHIFTS = _seeds.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
 
 
+def least_matches(percent: int) -> int:
+    """How many coordinates two sets of this similarity have in common, but for MISSED of the pairs."""
+    p, fewer = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        fewer += math.comb(COORDINATES, n) * p ** n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def signatures(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The MinHash coordinates (32 bits each) of sets laid end to end; zeros for an empty set."""
     found = np.zeros((len(sizes), COORDINATES), np.uint32)
@@ -82,7 +93,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> list[tuple[int, int]]:
     """Links that connect similar sets: enough to join each group, at most one per set.
 
-    Pairs need MATCHES equal coordinates, then `percent` of their union in common.
+    Pairs need `least_matches` equal coordinates, then `percent` of their union in common.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -91,7 +102,7 @@ def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> li
     matches = np.zeros((n, n), np.uint8)
     for j in range(COORDINATES):
         matches += marks[:, j][:, None] == marks[:, j][None, :]
-    near = matches >= MATCHES
+    near = matches >= least_matches(percent)
     if near.sum() == n:
         return []
     _, codes, counts = np.unique(joined, return_inverse=True, return_counts=True)
@@ -125,14 +136,16 @@ def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> li
     return links
 
 
-def _confirm(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the classes of each family in one unit of work."""
-    links: list[tuple[int, int]] = []
-    for _, family in rows.groupby("family", sort=False):
-        ids = family["class_id"].to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in family["shingles"]]
-        links += [(ids[i], ids[j]) for i, j in linked_sets(sets)]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+def _confirm(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Finds the links between the classes of each family in one unit of work."""
+    def confirm(rows: pd.DataFrame) -> pd.DataFrame:
+        links: list[tuple[int, int]] = []
+        for _, family in rows.groupby("family", sort=False):
+            ids = family["class_id"].to_numpy()
+            sets = [np.frombuffer(x, np.uint64) for x in family["shingles"]]
+            links += [(ids[i], ids[j]) for i, j in linked_sets(sets, percent)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return confirm
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +162,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  shingles.cast(pa.binary())], names=["class_id", "family", "blocks", "shingles"])
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The near-duplicate group of every row of `docs`.
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The near-duplicate group of every row of `docs`; documents this similar are linked.
 
     Returns doc_id, n_shingles (size of the row's shingle set), component_id (the smallest
     id that links reach, the row's own included) and kept (whether the row's id is that
@@ -167,8 +181,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("marks").alias("marks")), "classes")
-    families = _candidate_families(classes)
-    links = _confirmed_links(docs, families)
+    families = _candidate_families(classes, least_matches(percent))
+    links = _confirmed_links(docs, families, percent)
     groups = connected_components(links)
     labels = (classes.select("set_a", "set_b", "class_id")
               .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -180,16 +194,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
 
 
-def _candidate_families(classes: DataFrame) -> DataFrame:
+def _candidate_families(classes: DataFrame, matches: int) -> DataFrame:
     """Classes that may have a near duplicate, with the family to compare them in."""
     postings = classes.select("class_id", F.posexplode("marks").alias("pos", "value")).select(
         "class_id", (F.shiftleft(F.col("value").cast("long"), 6) + F.col("pos")).alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     prefixes = (postings.join(shared, "posting").groupBy("class_id")
                 .agg(F.array_sort(F.collect_list(F.struct("n", "posting"))).alias("found"))
-                .where(F.size("found") >= MATCHES)
+                .where(F.size("found") >= matches)
                 .select("class_id", F.explode(F.expr(
-                    f"slice(found, 1, size(found) - {MATCHES} + 1)")).alias("p"))
+                    f"slice(found, 1, size(found) - {matches} + 1)")).alias("p"))
                 .select("class_id", F.col("p.posting").alias("posting")))
     prefixes = stage(prefixes, "prefixes")
     first = prefixes.groupBy("posting").agg(F.min("class_id").alias("b"), F.count("*").alias("n"))
@@ -205,7 +219,7 @@ def _candidate_families(classes: DataFrame) -> DataFrame:
         "class_id", "family", "blocks", "n_shingles")
 
 
-def _confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
+def _confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Links between classes whose full shingle sets are similar enough."""
     families = stage(families, "members")
     total = families.agg(F.coalesce(F.sum(F.col("n_shingles") + 200), F.lit(0))).first()[0]
@@ -223,15 +237,15 @@ def _confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
         F.col("family").alias("unit"), F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))))
     units = sets.withColumn("p", F.explode(pairs)).select(
         "p.unit", "p.i", "p.j", "class_id", "family", "shingles")
-    return stage(units.groupBy("unit", "i", "j").applyInPandas(_confirm, "a long, b long"), "links")
+    return stage(units.groupBy("unit", "i", "j").applyInPandas(_confirm(percent), "a long, b long"), "links")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=85)
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """`docs` without the documents whose group has a document with a smaller id."""
-    dropped = near_duplicate_groups(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    dropped = near_duplicate_groups(docs, percent=percent).where("not kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from quotehouse.llm.components import connected_components
-from quotehouse.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
+from quotehouse.llm.near_duplicates import keep_one_of_each_group, least_matches, near_duplicate_groups
 
 
 def shingles(text):
@@ -81,6 +82,16 @@ def test_empty_table_and_repeated_rows(spark):
     assert [r.doc_id for r in keep_one_of_each_group(twice.where("doc_id is not null")).collect()] == [1, 1]
 
 
+def test_similarity_is_a_parameter(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Two changed words take ten of 100 shingles: 90 of 110 are shared, a similarity of 0.82.
+    copy = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert keep_one_of_each_group(docs, percent=85).count() == 2
+    assert corpus_pipeline.near_duplicates(spark, docs, "").count() == 1
+    assert least_matches(85) == 40 > least_matches(80)
+
+
 @pytest.mark.parametrize("edges", [[], [(1, 1)], [(i, i + 1) for i in range(40)] + [(90, 80), (70, 80), (5, 5)]])
 def test_components(spark, edges):
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
