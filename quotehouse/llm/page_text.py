@@ -35,6 +35,8 @@ HIDDEN = frozenset("head script style noscript template svg math iframe object a
                    "textarea option datalist title".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr br img".split())
+# What a head can hold; anything else that begins ends an open head, whose tags may be left out.
+IN_HEAD = frozenset("head title base link meta style script noscript template noframes basefont bgsound".split())
 # A new one of these ends an open one of the second set.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -79,7 +81,18 @@ class PageParser(HTMLParser):
             self.in_link -= tag == "a"
         del self.open[depth:]
 
+    def _end_head(self) -> None:
+        """Close an open head, unless one of its elements is still open and holds what comes."""
+        if self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth][0] == "head":
+                    self._close(depth)
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.open[-1][1].content.append(" ")
@@ -113,6 +126,8 @@ class PageParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             block = self.open[-1][1]
             block.content.append(data)

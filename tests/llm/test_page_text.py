@@ -30,6 +30,16 @@ def test_pages(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
+def test_open_heads_end_where_the_body_begins():
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><p>No</p></noscript><style>p{}</style>"
+    for body in (f"<body><h1>High</h1><p>{STORY}", f"<h1>High</h1><p>{STORY}", f"<img src=x><h1>High</h1>{STORY}"):
+        for end in ("</head>", "", "\n"):
+            blocks = page_text.parse_page(head + end + body)
+            for b in blocks:
+                b.kept = True
+            assert page_text.kept_text(blocks) == f"High\n{STORY.strip()}"
+
+
 def test_held_out_pages(spark):
     rng, right, total = random.Random(99), 0, 0
     for _ in range(100):
