@@ -9,8 +9,9 @@ n + 1 - q - k * q of the passage's q-grams, and the shared ones lie on neighbour
 3. Bands that reach the bound are aligned with the passage inside the band; matches within the
    edit budget are kept.
 
-Texts are compared with A-Z as a-z and each run of white space as one space. A benchmark item
-longer than PASSAGE bytes is looked for in overlapping passages, so a part of it is found too.
+Texts are compared with A-Z as a-z and each run of white space as one space. A benchmark item is
+looked for in overlapping passages of each of the sizes in PASSAGES: the long ones find it with
+edits that are bunched together, and any excerpt of one and a half short ones covers one of those.
 The benchmark is the stated query set: it is shipped to the tasks in blocks of bounded size,
 and each block meets all texts, which are never shuffled.
 """
@@ -31,7 +32,7 @@ from quotehouse.session import read_table
 
 Q = 10
 EDIT_SHARE = 0.08
-PASSAGE = 240
+PASSAGES = (240, 80)
 BLOCK_BYTES = 8 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -76,11 +77,15 @@ class PassageIndex:
         self.passages: list[np.ndarray] = []
         for item, text in items:
             data, _ = folded(np.frombuffer((text or "").strip().encode(), np.uint8))
-            last = max(0, len(data) - PASSAGE)
-            for first in [*range(0, last, PASSAGE // 2), last]:
-                if len(data) >= Q:
-                    self.items.append(item)
-                    self.passages.append(data[first:first + PASSAGE])
+            if len(data) < Q:
+                continue
+            places = set()
+            for size in PASSAGES:
+                last = max(0, len(data) - size)
+                places |= {(first, min(len(data), first + size)) for first in [*range(0, last, size // 2), last]}
+            for first, end in sorted(places):
+                self.items.append(item)
+                self.passages.append(data[first:end])
         found = [grams(p) for p in self.passages]
         sizes = [len(g) for g in found]
         values = np.concatenate([*found, np.zeros(0, np.uint64)])
@@ -92,7 +97,7 @@ class PassageIndex:
         self.known[values >> np.uint64(64 - _TABLE_BITS)] = True
         self.budget = np.array([edit_budget(len(p)) for p in self.passages], np.int64)
         self.bound = np.array([len(p) + 1 - Q for p in self.passages], np.int64) - Q * self.budget
-        self.width = int(self.budget.max(initial=0)) + 1
+        self.width = self.budget + 1
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Matches in texts laid end to end: (text, item, first byte, end byte, edits)."""
@@ -111,8 +116,8 @@ class PassageIndex:
         many = self.count[entry]
         posting = np.repeat(self.first[entry] - (np.cumsum(many) - many), many) + np.arange(many.sum())
         at, text, passage = np.repeat(at, many), np.repeat(text, many), self.passage[posting]
-        diagonal = at - self.place[posting] + PASSAGE + self.width
-        band = diagonal // self.width
+        # Below zero where the passage would begin before the texts.
+        band = (at - self.place[posting]) // self.width[passage]
         # Each hit counts in its own band and in the one before it: bands are two widths wide.
         keys = np.stack((np.tile(text, 2), np.tile(passage, 2), np.concatenate((band, band - 1))), 1)
         order = np.lexsort(keys.T)
@@ -122,10 +127,10 @@ class PassageIndex:
         groups = keys[new]
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for text_, passage_, band_ in groups[counts >= self.bound[groups[:, 1]]].tolist():
-            low = band_ * self.width - PASSAGE - self.width
-            budget, wanted = int(self.budget[passage_]), self.passages[passage_]
+            budget, wanted, width = int(self.budget[passage_]), self.passages[passage_], int(self.width[passage_])
+            low = band_ * width
             first = max(low - budget, int(edges[text_]))
-            end = min(low + 2 * self.width + len(wanted) + budget, int(edges[text_ + 1]))
+            end = min(low + 2 * width + len(wanted) + budget, int(edges[text_ + 1]))
             match = align(wanted, body[first:end], budget)
             if match:
                 found.setdefault((text_, self.items[passage_]), []).append(

@@ -43,6 +43,17 @@ def test_planted_passages_are_found(spark):
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - set(planted) - {100}
 
 
+def test_excerpts_are_found(spark):
+    rng = random.Random(4)
+    items = [(i, "".join(rng.choices("abcdefghijklmnop ", k=n)).strip()) for i, n in enumerate((150, 240, 400, 1000))]
+    # Made-up leaks: excerpts of 125 bytes from every part of each item.
+    docs = [(1000 * i + first, f"{prose(80)} {text[first:first + 125]} {prose(80)}")
+            for i, text in items for first in range(0, len(text) - 125, 23)]
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 1000) for i, _ in docs}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
