@@ -178,15 +178,16 @@ def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, with the columns of `docs`: once for each pass that takes them.
 
-    The last document that a source's target reaches is cut after the words that it still
-    takes. Documents without words, and those beyond their source's target, are left out.
+    Documents stay whole: the last one that a source's target reaches is taken if the target
+    holds at least half of it. Documents without words, and those beyond their source's target,
+    are left out. Rows alike in id, source and text are taken or left together.
     """
-    sizes = stage(document_sizes(docs), "sizes")
+    # Ids may be null or shared, so a row is known by its content as well.
+    key = F.xxhash64("doc_id", "source", "text")
+    sizes = stage(document_sizes(docs.select(key.alias("doc_id"), "source", "text")), "sizes")
     taken = mix(sizes, source_targets(sizes)).groupBy("doc_id", "pass").agg(F.sum("n_words").alias("n"))
-    wanted = taken.join(sizes.groupBy("doc_id").agg(F.sum("size").alias("size")), "doc_id").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("n") < F.col("size"), F.col("n")).otherwise(F.lit(-1))).alias("words_taken"))
-    rows = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("words_taken", F.explode("words_taken"))
-    pieces = F.regexp_extract_all("text", F.lit("[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"), F.lit(0))
-    text = F.when(F.col("words_taken") < 0, F.col("text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), F.greatest("words_taken", F.lit(0)).cast("int")), ""))
-    return rows.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    wanted = (taken.join(sizes.groupBy("doc_id").agg(F.sum("size").alias("size")), "doc_id")
+              .where(2 * F.col("n") >= F.col("size")).groupBy(F.col("doc_id").alias("mix_key"))
+              .agg(F.count("*").cast("int").alias("mix_copies")))
+    return (docs.withColumn("mix_key", key).join(wanted.hint("shuffle_hash"), "mix_key")
+            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns))

@@ -60,8 +60,18 @@ def test_documents_of_the_mix(spark):
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
     words = {r.source: r.words for r in source_targets(document_sizes(docs)).collect()}
-    found = {}
+    largest = {"a": 89, "b": 89, "c": 9000, None: 89}
+    whole, found = {(r.doc_id, r.text) for r in docs.collect()}, {}
     for r in mixed.collect():
+        assert (r.doc_id, r.text) in whole
         found[r.source] = found.get(r.source, 0) + len(r.text.split())
-    assert found == words
+    assert found.keys() == words.keys()
+    assert all(abs(found[s] - words[s]) <= largest[s] / 2 for s in words)
     assert mix_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_and_rows_without_id(spark):
+    rows = [(None if i % 2 else i, f"w{i} " * 50 + "end", f"s{i:02}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_documents(docs).collect()
+    assert {(r.doc_id, r.text, r.source) for r in mixed} == set(rows)
