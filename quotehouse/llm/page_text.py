@@ -51,7 +51,7 @@ _SPACE = re.compile(r"\s+")
 class Block:
     """One block element, with its text in order: strings, and child blocks where they stand."""
 
-    __slots__ = ("tag", "attributes", "parent", "depth", "content", "children", "links", "size", "tags", "linked",
+    __slots__ = ("tag", "attributes", "parent", "depth", "content", "children", "links", "size", "below", "tags", "linked",
                  "kept", "number")
 
     def __init__(self, tag: str, attributes: str, parent: Block | None):
@@ -152,7 +152,8 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of features per block."""
     for b in reversed(blocks):
         own = [x.strip() for x in b.content if isinstance(x, str)]
-        b.size = sum(map(len, own)) + sum(c.size for c in b.children)
+        b.below = sum(c.size for c in b.children)
+        b.size = sum(map(len, own)) + b.below
         b.linked = b.links + sum(c.linked for c in b.children)
         b.tags = 1 + sum(c.tags for c in b.children)
     found = np.zeros((len(blocks), N_NUMBERS + len(TAGS) + 2 * BUCKETS), np.float32)
@@ -161,7 +162,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     for i, (row, b) in enumerate(zip(found, blocks)):
         b.number = i
         siblings = b.parent.children if b.parent else [b]
-        around = sum(s.size for s in siblings) if len(siblings) < 50 else b.parent.size
+        around = b.parent.below if b.parent else b.size
         row[:N_NUMBERS] = (b.depth, np.log1p(b.size), b.size / whole, b.linked / max(1, b.size), np.log1p(b.size / b.tags),
                            np.log1p(len(siblings)), b.size / max(1, around),
                            len(b.children), np.log1p(b.tags), b.parent.linked / max(1, b.parent.size) if b.parent else 0)

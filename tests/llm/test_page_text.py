@@ -40,6 +40,12 @@ def test_open_heads_end_where_the_body_begins():
             assert page_text.kept_text(blocks) == f"High\n{STORY.strip()}"
 
 
+def test_share_among_siblings_leaves_out_the_parents_own_text():
+    for n in (10, 49, 50, 200):
+        features = block_features(page_text.parse_page(f"<div>{STORY * 9}" + "<p>four</p>" * n + "</div>"))
+        assert np.allclose(features[2:, 6], 1 / n)
+
+
 def test_held_out_pages(spark):
     rng, right, total = random.Random(99), 0, 0
     for _ in range(100):
