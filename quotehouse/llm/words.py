@@ -71,11 +71,15 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = end
 
 
-def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and end byte of every word in order, and the number of words of each text."""
+def word_places(data: np.ndarray, offsets: np.ndarray,
+                between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and end byte of every word in order, and the number of words of each text.
+
+    `between` marks the bytes that stand between words.
+    """
     edges = np.zeros(len(data) + 1, bool)
     edges[offsets] = True
-    word = ~_SPACE[data]
+    word = ~between[data]
     before = np.concatenate(([False], word))[:-1] & ~edges[:-1]
     after = np.concatenate((word, [False]))[1:] & ~edges[1:]
     starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
