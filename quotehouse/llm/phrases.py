@@ -5,7 +5,7 @@ of up to `longest` words is a suffix of a piece, cut to that depth. The suffixes
 tasks by a hash of their leading words, and each task runs a multikey three-way quicksort over
 pointers to them, one word at a time. A partition of equal suffixes at full depth is a phrase,
 and its size is the count. Partitions below the least count are abandoned as soon as they
-appear, so that most suffixes leave the sort early.
+appear. The first ones to go are hash buckets of whole phrases, before any sorting.
 
 Equal phrases of one chunk of text are counted before they are dealt. A very common phrase
 then sends one record a chunk, and no task gets more than its share.
@@ -110,6 +110,16 @@ def _deal_phrases(longest: int, routes: int):
     return run
 
 
+def _possible(words: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
+    """Columns whose hash bucket holds `least` counts or more; no other can be frequent."""
+    bits = max(int(2 * len(counts)).bit_length(), 1)
+    hashes = np.zeros(len(counts), np.uint64)
+    for keys in words:
+        hashes = (hashes + keys) * _STEP
+    buckets = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return np.flatnonzero((np.bincount(buckets, counts) >= least)[buckets])
+
+
 def frequent_sequences(words: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the distinct columns of `words` whose counts add up to `least`, and the sums.
 
@@ -153,7 +163,9 @@ def _sort_routes(longest: int, least: int):
         words = np.concatenate([np.frombuffer(b, np.uint64, longest * n).reshape(longest, n)
                                 for b, n in zip(blocks, sizes)], axis=1)
         counts = np.concatenate([np.frombuffer(b, np.uint32, n, 8 * longest * n) for b, n in zip(blocks, sizes)])
-        places, totals = frequent_sequences(words, counts.astype(np.int64), least)
+        possible = _possible(words, counts, least)
+        words, counts = words[:, possible], counts[possible].astype(np.int64)
+        places, totals = frequent_sequences(words, counts, least)
         phrases = words[:, places].T
         lengths = (phrases != 0).sum(axis=1)
         offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
