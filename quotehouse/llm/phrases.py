@@ -34,7 +34,9 @@ TOP = 2000
 ABSORBED_PERCENT = 50
 
 # Words whose phrases one task sorts at a time.
-WORDS_PER_ROUTE = 1_000_000
+WORDS_PER_ROUTE = 500_000
+# Bytes of text whose phrases are counted together before they are dealt.
+CHUNK_BYTES = 1 << 20
 
 NO_LANGUAGE = "und"
 
@@ -51,7 +53,7 @@ def _read_words(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Per chunk of texts: folded bytes, word starts and ends, text of each word, word keys,
     and whether each word has the next one in its piece."""
     salts = np.asarray(batch.column("salt")).astype(np.uint64)
-    for first, _, data, offsets in text_chunks(batch.column("text")):
+    for first, _, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
         starts, ends, counts = word_places(data, offsets, _BETWEEN)
         if not len(starts):
             continue
