@@ -107,6 +107,20 @@ def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     return stamps
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet; missing parents are made."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_fs(spark, source)[1], p):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder and its missing parents."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging, scratch). Never pass a caller's path."""
     fs, p = _fs(spark, path)

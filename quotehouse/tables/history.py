@@ -8,15 +8,16 @@ large for one task is split, and small dates are packed together.
 
 Upsert. A batch touches a set of business dates. Only those date folders are opened
 (by path, after one listing of the table root), merged with the batch under the
-newest-row rule, written to a staging folder unique to the run, and then published with
-a dynamic partition overwrite, which replaces exactly the staged dates and leaves every
-other date's files alone. The cost of an upsert follows the dates it touches, not the
-size of the history.
+newest-row rule, written to a staging folder unique to the run, and then published by moving
+the finished date folders into place: rows pass through Spark once, and every other date's
+files are left alone. The cost of an upsert follows the dates it touches, not the size of the
+history. For a moment a date's old folder is away and the new one not yet there; if a run stops
+then, the next merge puts the old one back first. A table takes one writer at a time.
 
 A run that stops after staging resumes: calling `upsert` again with the same `run_id`
 merges what the stopped attempt staged, and the batch, with the target as it is now. The
-staged rows bring back a date whose publishing was cut short, and rows that other runs
-published in the meantime stay. A call removes only the folder it staged itself; a stopped
+staged rows complete the dates that it didn't publish, and rows that other runs published in
+the meantime stay. A call removes only the folder it staged itself; a stopped
 attempt's folder stays, and merging it again changes nothing.
 """
 
@@ -34,10 +35,13 @@ from pyspark.sql.types import StringType, StructType
 
 from quotehouse.operators.latest import latest_per_key
 from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, PARTITION_COLUMN
-from quotehouse.session import list_children, new_run_id, path_exists, remove_own
+from quotehouse.session import list_children, make_folder, move, new_run_id, path_exists, remove_own
 
 CLUSTER_COLUMNS = ("mrktCtg", "itmsNm")
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Lets a read of one instrument skip row groups whose names merely surround it. Parquet writes
+# the filter where a column has too many values for a dictionary.
+WRITE_OPTIONS = {"parquet.bloom.filter.enabled#itmsNm": "true", "parquet.bloom.filter.expected.ndv#itmsNm": "100000"}
 
 
 def _laid_out(df: DataFrame, partition_by: str, cluster_by: Sequence[str]) -> DataFrame:
@@ -57,7 +61,7 @@ def write_history(df: DataFrame, path: str, partition_by: str = PARTITION_COLUMN
                   cluster_by: Sequence[str] = CLUSTER_COLUMNS, mode: str = "overwrite",
                   dynamic: bool = False) -> None:
     """Store rows partitioned by business date, clustered by market and name."""
-    writer = _laid_out(df.select(*DETAIL_COLUMNS), partition_by, cluster_by).write.mode(mode)
+    writer = _laid_out(df.select(*DETAIL_COLUMNS), partition_by, cluster_by).write.mode(mode).options(**WRITE_OPTIONS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(path)
@@ -111,9 +115,7 @@ def read_partitions(spark: SparkSession, target: str, values: Sequence,
     The table root is listed once. Folder names escape special characters as %XX, so they
     are compared unescaped.
     """
-    wanted = {f"{column}={_partition_text(v)}" for v in values}
-    existing = [f"{target.rstrip('/')}/{name}" for name in list_children(spark, target)
-                if unquote(name) in wanted]
+    existing = [f"{target.rstrip('/')}/{name}" for name in folder_names(spark, target, values, column)]
     if not existing:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("basePath", target)
@@ -178,27 +180,72 @@ def stage_upsert(spark: SparkSession, batch: DataFrame, target: str,
     return StagedUpsert(target=target, staging=staging, run_id=run_id)
 
 
-def publish(spark: SparkSession, staged: StagedUpsert,
-            dates: Sequence[dt.date | None] | None = None) -> None:
-    """Overwrite the target's partitions of the staged dates (or of `dates` among them)."""
-    rows = read_history(spark, staged.staging)
-    if dates is not None:
-        rows = rows.where(dates_filter(dates))
-    # Staged files are already laid out by date, market and name; publishing copies
-    # them into place without another shuffle.
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(staged.target))
+def replaced_root(target: str) -> str:
+    """Where the folders that merges replace are put: beside the target, never inside it."""
+    return f"{target.rstrip('/')}__replaced"
+
+
+def publish_folders(spark: SparkSession, staging: str, target: str, names: Sequence[str] | None = None,
+                    keep_as: str | None = None) -> None:
+    """Put the staged partition folders (or those in `names`) in the place of the stored ones.
+
+    A name without a staged folder leaves the table. What was there before is dropped, or, with
+    `keep_as`, kept under that name below `replaced_root`, with an empty folder for each
+    partition that is new.
+    """
+    target, ready = target.rstrip("/"), {n for n in list_children(spark, staging) if "=" in n}
+    stored = set(list_children(spark, target))
+    aside = f"{replaced_root(target)}/unfinished-{new_run_id()}"
+    make_folder(spark, aside)
+    for name in sorted(ready if names is None else names):
+        if name in stored:
+            move(spark, f"{target}/{name}", f"{aside}/{name}")
+        elif keep_as is not None:
+            make_folder(spark, f"{aside}/{name}")
+        if name in ready:
+            move(spark, f"{staging}/{name}", f"{target}/{name}")
+    if keep_as is None:
+        remove_own(spark, aside)
+    else:
+        move(spark, aside, f"{replaced_root(target)}/{keep_as}")
+
+
+def recover(spark: SparkSession, target: str) -> None:
+    """Put back the partitions that a stopped run had moved away but not yet replaced."""
+    root = replaced_root(target)
+    for attempt in list_children(spark, root):
+        if attempt.startswith("unfinished-"):
+            stored = set(list_children(spark, target))
+            for name in list_children(spark, f"{root}/{attempt}"):
+                # An empty folder only notes that the partition was new.
+                if name not in stored and list_children(spark, f"{root}/{attempt}/{name}"):
+                    move(spark, f"{root}/{attempt}/{name}", f"{target.rstrip('/')}/{name}")
+            move(spark, f"{root}/{attempt}", f"{root}/stopped-{attempt.partition('-')[2]}")
+
+
+def folder_names(spark: SparkSession, folder: str, values: Sequence, column: str = PARTITION_COLUMN) -> list[str]:
+    """The partition folders of the given values below a folder."""
+    wanted = {f"{column}={_partition_text(v)}" for v in values}
+    return [name for name in list_children(spark, folder) if unquote(name) in wanted]
+
+
+def publish(spark: SparkSession, staged: StagedUpsert, dates: Sequence[dt.date | None] | None = None,
+            keep_as: str | None = None) -> None:
+    """Replace the target's partitions by the staged ones (or by those of `dates` among them)."""
+    names = None if dates is None else folder_names(spark, staged.staging, dates)
+    publish_folders(spark, staged.staging, staged.target, names, keep_as)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | None = None,
-           dates: Sequence[dt.date | None] | None = None) -> list[dt.date | None]:
+           dates: Sequence[dt.date | None] | None = None, keep_as: str | None = None) -> list[dt.date | None]:
     """Merge a batch into the stored history; rerunning it changes nothing.
 
     Dates the batch carries (null included) end with the newest row per key over their
     stored rows plus the batch; all other dates keep their files untouched. With the
-    `run_id` of a stopped run, the rows it staged are merged as part of the batch.
-    Returns the dates rewritten.
+    `run_id` of a stopped run, the rows it staged are merged as part of the batch. `keep_as`
+    names a folder that keeps what the merge replaced. Returns the dates rewritten.
     """
+    recover(spark, target)
     batch = batch.select(*DETAIL_COLUMNS)
     stopped = stopped_attempts(spark, target, run_id) if run_id is not None else None
     if stopped is not None:
@@ -209,7 +256,7 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, run_id: str | Non
     if not dates:
         return []
     staged = stage_upsert(spark, batch, target, run_id, dates)
-    publish(spark, staged)
+    publish(spark, staged, keep_as=keep_as)
     remove_own(spark, staged.staging)
     return list(dates)
 
@@ -219,12 +266,13 @@ def replace_partitioned(spark: SparkSession, df: DataFrame, target: str,
     """Replace a partitioned table's contents from a staged copy.
 
     The new contents are staged outside the target first, so a failure while computing
-    them leaves the table as it was, and publishing swaps each date folder at commit
-    time: readers see every date complete, old or new, never an empty table. The new
+    them leaves the table as it was, and publishing swaps one finished date folder after
+    another: readers never see an empty table or part of a date. The new
     contents must cover every stored date (a rebuild under the newest-row rule always
     does); otherwise the replace is refused before publishing, since dropping whole
     dates is not what a rebuild may do.
     """
+    recover(spark, target)
     run_id = run_id or new_run_id()
     staging = new_attempt(target, run_id)
     write_history(df, staging)
@@ -243,11 +291,11 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
     """The same partition-scoped merge for any keyed table: newest row per key wins.
 
     Reads only the target partitions the batch touches, keeps the preferred row per key
-    over stored plus new rows, stages the result and publishes it with a dynamic
-    partition overwrite. A stopped run resumes as in `upsert`. Empty text in the partition
+    over stored plus new rows, stages the result and moves it into place. A stopped run resumes as in `upsert`. Empty text in the partition
     column is stored as null, since both share a folder.
     """
-    schema, columns = batch.schema, batch.columns
+    recover(spark, target)
+    schema = batch.schema
     stopped = stopped_attempts(spark, target, run_id, schema) if run_id is not None else None
     if stopped is not None:
         batch = stopped.unionByName(batch)
@@ -262,7 +310,5 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Seque
     # Grouped by partition value, so that each value's rows go to few files.
     (merged.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *keys)
      .write.partitionBy(partition_by).parquet(staging))
-    rows = spark.read.schema(schema).parquet(staging).select(*columns)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(target))
+    publish_folders(spark, staging, target)
     remove_own(spark, staging)
