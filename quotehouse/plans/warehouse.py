@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from quotehouse.operators.latest import latest_per_key
 from quotehouse.schema import DETAIL_COLUMNS
-from quotehouse.session import new_run_id, read_table, work_dir
+from quotehouse.session import new_run_id, read_table, timestamp_literal, work_dir
 from quotehouse.sources.csv import load_csv, read_detail_csv, write_csv
 from quotehouse.tables import catalog
+from quotehouse.tables.compaction import append_rows, date_files, join_files
 from quotehouse.tables.history import (
     read_history,
     read_partitions,
+    replaced_root,
     replace_partitioned,
     upsert,
     write_history,
 )
 from quotehouse.tables.load_log import log_runs, read_log, runs_of_batches
+from quotehouse.tables.versions import VersionedHistory, withdraw_run
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -243,3 +246,90 @@ SELECT CAST(year(timezone('Asia/Seoul', "update")) AS INTEGER) AS year, count(*)
        "update" AS run_ts
 FROM quote_batches WHERE "update" IS NOT NULL GROUP BY "update"
 """
+
+
+VERSION_DAYS = 30
+
+
+def kept_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run merged as a new version of the history, and what the readable versions hold.
+
+    Versions are dropped 30 days after they were replaced; the last run's stamp is the time now.
+    """
+    _, batches = _tables(spark, tables_dir)
+    history = VersionedHistory(spark, stored_history(spark, tables_dir, "versions"))
+    runs = runs_in_order(batches)
+    stamped = [run for run in runs if run[0] is not None]
+    unstamped = [date for stamp, dates in runs if stamp is None for date in dates]
+    now = None
+    for stamp, dates in stamped:
+        now = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=stamp)
+        rows = rows_of_run(batches, stamp)
+        if stamp == stamped[-1][0]:
+            # Rows without a stamp came with the last run.
+            rows, dates = rows.unionByName(rows_of_run(batches, None)), [*{*dates, *unstamped}]
+        history.merge(rows, now, dates)
+    if now is not None:
+        history.expire(now, dt.timedelta(days=VERSION_DAYS))
+    counted = None
+    for version in history.versions():
+        moments = [F.lit(None).cast("timestamp") if m is None else timestamp_literal(m)
+                   for m in (version.made_at, version.replaced_at)]
+        row = history.read(version).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("clpr").cast("decimal(38,0)").alias("total_clpr")).select(
+            moments[0].alias("version_ts"), moments[1].alias("replaced_at"), "n_rows", "total_clpr")
+        counted = row if counted is None else counted.unionByName(row)
+    return counted
+
+
+def largest_run(batches: DataFrame) -> dt.datetime | None:
+    """The stamp of the run with the most rows, the later one of equals."""
+    row = (batches.where(F.col("update").isNotNull()).groupBy("update").count()
+           .agg(F.max(F.struct("count", F.unix_micros("update").alias("stamp"))).alias("w")).first())["w"]
+    return row and dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=row["stamp"])
+
+
+def withdrawn_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All batches merged, then the largest run withdrawn from the history again."""
+    _, batches = _tables(spark, tables_dir)
+    target = stored_history(spark, tables_dir, "withdrawal")
+    arrivals = f"{target}__arrivals"
+    write_history(batches, arrivals)
+    upsert(spark, batches, target, keep_as="before-batches")
+    originals = f"{replaced_root(target)}/before-batches"
+    run = largest_run(batches)
+    if run is not None:
+        withdraw_run(spark, target, originals, arrivals, run)
+    return read_history(spark, target)
+
+
+WITHDRAWN_RUN_SQL = upsert_result_sql("SELECT * FROM quote_history", """
+SELECT * FROM quote_batches WHERE "update" IS DISTINCT FROM (
+  SELECT "update" FROM quote_batches WHERE "update" IS NOT NULL
+  GROUP BY "update" ORDER BY count(*) DESC, "update" DESC LIMIT 1)""")
+
+
+def joined_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run appended to the history by itself, then each date's small files joined."""
+    _, batches = _tables(spark, tables_dir)
+    target = stored_history(spark, tables_dir, "small-files")
+    for stamp, _ in runs_in_order(batches):
+        append_rows(rows_of_run(batches, stamp), target)
+    # Stored, since joining the files changes what it reads.
+    before = f"{target}__files_before"
+    date_files(spark, target).select("basDt", F.col("files").alias("files_before")).write.parquet(before)
+    join_files(spark, target)
+    runs = batches.select("basDt", "update").distinct().groupBy("basDt").agg(F.count(F.lit(1)).alias("n_runs"))
+    result = read_history(spark, target).groupBy("basDt").agg(F.sum("clpr").cast("decimal(38,0)").alias("total_clpr"))
+    for part in (runs, spark.read.parquet(before), date_files(spark, target).withColumnRenamed("files", "files_after")):
+        part = part.withColumnRenamed("basDt", "same_date")
+        result = result.join(part, F.col("basDt").eqNullSafe(F.col("same_date")), "left").drop("same_date")
+    return result.select("basDt", "n_rows", "total_clpr", F.coalesce("n_runs", F.lit(0).cast("long")).alias("n_runs"),
+                         "files_before", "files_after")
+
+
+JOINED_ROWS_SQL = """
+WITH r AS (SELECT * FROM quote_history UNION ALL SELECT * FROM quote_batches)
+SELECT basDt, count(*) AS n_rows, sum(clpr) AS total_clpr,
+       (SELECT count(*) FROM (SELECT DISTINCT "update" FROM quote_batches b WHERE b.basDt IS NOT DISTINCT FROM r.basDt)) AS n_runs
+FROM r GROUP BY basDt
+"""

@@ -128,6 +128,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def replace_folder(spark: SparkSession, finished: str, target: str) -> None:
+    """Put a finished folder in the place of a stored one, which is dropped."""
+    aside = f"{finished}-replaced"
+    if path_exists(spark, target):
+        move(spark, target, aside)
+    move(spark, finished, target)
+    remove_own(spark, aside)
+
+
 _SHIPPED: set[int] = set()
 
 

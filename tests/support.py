@@ -24,7 +24,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     for t in QUOTE_TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

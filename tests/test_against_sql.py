@@ -54,6 +54,7 @@ CASES = [
     (loads.extract_landing, loads.EXTRACT_LANDING_SQL),
     (loads.landed_batch_upsert, loads.LANDED_BATCH_UPSERT_SQL),
     (loads.raw_landing, loads.RAW_LANDING_SQL),
+    (loads.reload_refused, loads.RELOAD_REFUSED_SQL),
 ]
 
 

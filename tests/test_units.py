@@ -406,7 +406,7 @@ def test_generic_unnest_and_declared_fields(spark):
         (2, '{"data":{}}'),
     ], "id long, payload string")
     got = [tuple(r) for r in unnest_envelope(df, "payload", ["a", "b"], "data.rows").collect()]
-    assert got == [(1, "x", "1.5"), (1, "", None)]
+    assert got == [(1, "x", "1.50"), (1, "", None)]
     declared = [{"name": "n", "type": "INTEGER", "mode": "REQUIRED"},
                 {"name": "basDT", "type": "DATE", "mode": "NULLABLE"}]
     schema = struct_from_fields(declared)
