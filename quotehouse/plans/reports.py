@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators.batch import append_batch, row_count
+from quotehouse.operators.instruments import adjusted_closes, code_names, risk_profile
 from quotehouse.operators.latest import latest_per_key, latest_sql_over
 from quotehouse.operators.profiles import (
     approx_names_per_market_day,
@@ -30,7 +31,9 @@ from quotehouse.operators.profiles import (
     series_gaps,
     version_timeline,
 )
+from quotehouse.plans.envelopes import ENVELOPE_ROWS_SQL
 from quotehouse.session import read_table, timestamp_literal, utc
+from quotehouse.sources.envelope import unnest_responses
 
 
 def history_and_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,3 +363,63 @@ SELECT *, lead("update") OVER w AS valid_to,
             THEN CAST({_VALUES} AS VARCHAR) <> lag(CAST({_VALUES} AS VARCHAR)) OVER w END AS changed
 FROM v WINDOW w AS (PARTITION BY basDt, itmsNm, mrktCtg ORDER BY "update")
 """
+
+
+# ---------------------------------------------------------------- instruments
+
+def adjusted_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes of the merged history, adjusted for splits and similar events."""
+    return adjusted_closes(merged_rows(spark, tables_dir))
+
+
+_PRICED = f"""SELECT * FROM ({MERGED_ROWS_SQL})
+WHERE basDt IS NOT NULL AND itmsNm IS NOT NULL AND mrktCtg IS NOT NULL AND clpr > 0"""
+
+ADJUSTED_SERIES_SQL = f"""
+WITH m AS ({_PRICED}),
+cal AS (SELECT basDt, lag(basDt) OVER (ORDER BY basDt) AS date_before FROM (SELECT DISTINCT basDt FROM m)),
+f AS (SELECT m.*, CASE WHEN clpr - vs > 0 AND lag(basDt) OVER w = date_before
+                       THEN (clpr - vs) / CAST(lag(clpr) OVER w AS DOUBLE) ELSE 1 END AS factor
+      FROM m JOIN cal USING (basDt) WINDOW w AS (PARTITION BY itmsNm, mrktCtg ORDER BY basDt))
+SELECT itmsNm, mrktCtg, basDt, clpr, clpr * coalesce(product(factor) OVER (
+  PARTITION BY itmsNm, mrktCtg ORDER BY basDt ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adj_clpr
+FROM f
+"""
+
+
+def instrument_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, market sensitivity and deepest fall of every instrument."""
+    return risk_profile(merged_rows(spark, tables_dir))
+
+
+INSTRUMENT_RISK_SQL = f"""
+WITH r AS (SELECT itmsNm, mrktCtg, basDt, clpr / CAST(clpr - vs AS DOUBLE) AS ratio FROM ({_PRICED}) WHERE clpr - vs > 0),
+k AS (SELECT *, ln(ratio) AS ret, avg(ln(ratio)) OVER (PARTITION BY mrktCtg, basDt) AS mkt,
+             product(ratio) OVER (PARTITION BY itmsNm, mrktCtg ORDER BY basDt) AS level FROM r),
+d AS (SELECT *, greatest(1, max(level) OVER (PARTITION BY itmsNm, mrktCtg ORDER BY basDt)) AS top FROM k)
+SELECT itmsNm, mrktCtg, count(*) AS n_returns, stddev_samp(ret) AS volatility,
+       CASE WHEN max(mkt) > min(mkt) THEN covar_samp(ret, mkt) / var_samp(mkt) END AS beta,
+       max(1 - level / top) AS max_drawdown
+FROM d GROUP BY itmsNm, mrktCtg
+"""
+
+
+def instrument_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and markets of each instrument code over landed and fetched records."""
+    columns = ["srtnCd", "itmsNm", "mrktCtg", "basDt"]
+    fetched = unnest_responses(read_table(spark, tables_dir, "quote_responses")).records
+    return code_names(read_table(spark, tables_dir, "raw_quotes").select(*columns).unionByName(fetched.select(*columns)))
+
+
+INSTRUMENT_CODES_SQL = f"""
+WITH r AS (
+  SELECT nullif(srtnCd, '') AS srtnCd, nullif(itmsNm, '') AS itmsNm, nullif(mrktCtg, '') AS mrktCtg,
+         CASE WHEN regexp_full_match(basDt, '[0-9]{{8}}') THEN CAST(try_strptime(basDt, '%Y%m%d') AS DATE) END AS d
+  FROM (SELECT srtnCd, itmsNm, mrktCtg, basDt FROM raw_quotes
+        UNION ALL SELECT srtnCd, itmsNm, mrktCtg, basDt FROM ({ENVELOPE_ROWS_SQL}))),
+g AS (SELECT srtnCd, itmsNm, mrktCtg, min(d) AS first_basDt, max(d) AS last_basDt, count(DISTINCT d) AS n_dates
+      FROM r WHERE srtnCd IS NOT NULL AND d IS NOT NULL GROUP BY ALL)
+SELECT *, last_basDt = max(last_basDt) OVER (PARTITION BY srtnCd) AS is_latest,
+       count(*) OVER (PARTITION BY itmsNm, mrktCtg) AS n_codes
+FROM g
+"""

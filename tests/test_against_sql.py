@@ -4,7 +4,7 @@ import pytest
 
 from quotehouse.operators import batch as batch_ops
 from quotehouse.operators import conform
-from quotehouse.plans import envelopes, loads, raw_batches, reports, warehouse
+from quotehouse.plans import envelopes, loads, models, raw_batches, reports, warehouse
 from tests.support import data_dir, diff, duck_rows, same_rows, spark_rows
 
 CASES = [
@@ -25,6 +25,9 @@ CASES = [
     (reports.instrument_months, reports.INSTRUMENT_MONTHS_SQL),
     (reports.market_index, reports.MARKET_INDEX_SQL),
     (reports.quote_versions, reports.QUOTE_VERSIONS_SQL),
+    (reports.adjusted_series, reports.ADJUSTED_SERIES_SQL),
+    (reports.instrument_risk, reports.INSTRUMENT_RISK_SQL),
+    (reports.instrument_codes, reports.INSTRUMENT_CODES_SQL),
     (reports.upsert_changes, reports.UPSERT_CHANGES_SQL),
     (raw_batches.audit_stamp, raw_batches.AUDIT_STAMP_SQL),
     (raw_batches.detail_projection, conform.DETAIL_PROJECTION_SQL),
@@ -67,6 +70,16 @@ def test_job_matches_sql(spark, scale, job, sql):
     assert same_rows(got, expected), diff(got, expected)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_monthly_forecasts(spark, scale):
+    tables = data_dir(scale)
+    rows = models.forecast_backtest(spark, tables).collect()
+    got, expected = [tuple(r)[:4] for r in rows], duck_rows(tables, models.NAIVE_BACKTEST_SQL)
+    assert same_rows(got, expected), diff(got, expected)
+    model, naive = (sum(r.n_forecasts * r[c] for r in rows) for c in ("model_error", "naive_error"))
+    assert model <= 1.05 * naive
+
+
 def test_sequential_upserts_equal_one_merge(spark):
     tables = data_dir("sf0.001")
     got = spark_rows(warehouse.sequential_upserts(spark, tables))
