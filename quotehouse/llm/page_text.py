@@ -42,7 +42,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 TAGS = ("article", "main", "section", "div", "p", "h1", "h2", "h3", "li", "ul", "ol", "table", "td", "nav", "header",
         "footer", "aside", "form", "blockquote", "pre", "figure", "body", "dl")
-BUCKETS = 96
+BUCKETS = 256
 N_NUMBERS = 10
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")

@@ -57,4 +57,5 @@ def test_held_out_pages(spark):
         total += len(parser.blocks)
         assert all(b.parent.kept for b in parser.blocks[1:] if b.kept)
     assert right / total > 0.97
-    assert np.isfinite(log_odds(fit_trees(spark), np.zeros((1, 300)))).all()
+    blank = np.zeros_like(block_features(page_text.parse_page("")))
+    assert np.isfinite(log_odds(fit_trees(spark), blank)).all()
