@@ -34,6 +34,7 @@ Q = 10
 EDIT_SHARE = 0.08
 PASSAGES = (240, 80)
 BLOCK_BYTES = 8 << 20
+ALIGNED_AT_ONCE = 1000
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -69,6 +70,12 @@ def edit_budget(n: int) -> int:
     return max(0, min(int(n * EDIT_SHARE), (n - Q) // Q))
 
 
+def _single(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur once, and their places."""
+    values, places, counts = np.unique(codes, return_index=True, return_counts=True)
+    return values[counts == 1], places[counts == 1]
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark items."""
 
@@ -86,17 +93,21 @@ class PassageIndex:
             for first, end in sorted(places):
                 self.items.append(item)
                 self.passages.append(data[first:end])
-        found = [grams(p) for p in self.passages]
+        # A gram that a passage repeats, as in a ruled line, would meet every place of a text like it.
+        found = [_single(grams(p)) for p in self.passages]
+        places = [p for _, p in found]
+        found = [g for g, _ in found]
         sizes = [len(g) for g in found]
         values = np.concatenate([*found, np.zeros(0, np.uint64)])
         order = np.argsort(values, kind="stable")
         self.grams, self.first, self.count = np.unique(values[order], return_index=True, return_counts=True)
         self.passage = np.repeat(np.arange(len(sizes)), sizes)[order]
-        self.place = np.concatenate([*map(np.arange, sizes), np.zeros(0, np.int64)])[order].astype(np.int64)
+        self.place = np.concatenate([*places, np.zeros(0, np.int64)])[order].astype(np.int64)
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[values >> np.uint64(64 - _TABLE_BITS)] = True
-        self.budget = np.array([edit_budget(len(p)) for p in self.passages], np.int64)
-        self.bound = np.array([len(p) + 1 - Q for p in self.passages], np.int64) - Q * self.budget
+        # An edit spoils at most Q grams, so a match keeps `bound` of them or more.
+        self.budget = np.array([min(edit_budget(len(p)), max(n - 1, 0) // Q) for p, n in zip(self.passages, sizes)], np.int64)
+        self.bound = np.maximum(np.array(sizes, np.int64) - Q * self.budget, 1)
         self.width = self.budget + 1
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -126,15 +137,16 @@ class PassageIndex:
         counts = np.diff(np.append(new, len(keys)))
         groups = keys[new]
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for text_, passage_, band_ in groups[counts >= self.bound[groups[:, 1]]].tolist():
-            budget, wanted, width = int(self.budget[passage_]), self.passages[passage_], int(self.width[passage_])
-            low = band_ * width
-            first = max(low - budget, int(edges[text_]))
-            end = min(low + 2 * width + len(wanted) + budget, int(edges[text_ + 1]))
-            match = align(wanted, body[first:end], budget)
-            if match:
-                found.setdefault((text_, self.items[passage_]), []).append(
-                    (first + match[0], first + match[1], match[2]))
+        likely = groups[counts >= self.bound[groups[:, 1]]]
+        lengths = np.array([len(self.passages[p]) for p in likely[:, 1].tolist()], np.int64)
+        for length in np.unique(lengths).tolist():
+            same = likely[lengths == length]
+            for first in range(0, len(same), ALIGNED_AT_ONCE):
+                text, passage, band = same[first:first + ALIGNED_AT_ONCE].T
+                wanted = np.stack([self.passages[p] for p in passage.tolist()])
+                for n, start, end, edits in align(wanted, body, edges[text], edges[text + 1], band * self.width[passage],
+                                                  2 * self.width[passage], self.budget[passage]):
+                    found.setdefault((int(text[n]), self.items[passage[n]]), []).append((start, end, edits))
         return [(text_, item, int(places[a]), int(places[b - 1]) + 1, edits)
                 for (text_, item), spans in found.items() for a, b, edits in joined(spans)]
 
@@ -150,32 +162,41 @@ def joined(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return found
 
 
-def align(wanted: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, int] | None:
-    """The stretch of `text` with the fewest edits to `wanted`: (start, end, edits), if within budget."""
-    same = bytes(text).find(bytes(wanted))
-    if same >= 0:
-        return same, same + len(wanted), 0
-    if not budget:
-        return None
-    end = _fewest_edits(wanted, text)
-    if end is None or end[1] > budget:
-        return None
-    begin = _fewest_edits(wanted[::-1], text[:end[0]][::-1])
-    return end[0] - begin[0], end[0], end[1]
-
-
-def _fewest_edits(wanted: np.ndarray, text: np.ndarray) -> tuple[int, int] | None:
-    """Where in `text` the best alignment of all of `wanted` ends, and its edits."""
-    if not len(text):
-        return None
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, byte in enumerate(wanted.tolist(), 1):
-        new = np.minimum(row[1:] + 1, row[:-1] + (text != byte))
-        row = np.concatenate(([i], new))
-        row = np.minimum.accumulate(row - steps) + steps
-    best = int(row.argmin())
-    return best, int(row[best])
+def align(wanted: np.ndarray, body: np.ndarray, begins: np.ndarray, ends: np.ndarray, low: np.ndarray,
+          width: np.ndarray, budget: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Matches of passages of one length, one a row of `wanted`, each in its own band of `body`.
+
+    Row n may begin from low[n] to low[n] + width[n], give or take its edit budget, and stays
+    between begins[n] and ends[n]. Returns (row, start, end, edits) where the budget is met.
+    """
+    end, edits = _fewest_edits(wanted, body, begins, ends, low - budget, int((width + 2 * budget).max()) + 1)
+    good = np.flatnonzero(edits <= budget)
+    if not len(good):
+        return []
+    # The same backwards from the end found gives the start.
+    n, most = len(body), int(budget.max())
+    start, _ = _fewest_edits(wanted[good, ::-1], body[::-1], n - ends[good], n - begins[good], n - end[good] - most, 2 * most + 1)
+    start, end = np.maximum(n - start, begins[good]), np.minimum(end[good], ends[good])
+    return [(r, a, b, e) for r, a, b, e in zip(good.tolist(), start.tolist(), end.tolist(), edits[good].tolist()) if a < b]
+
+
+def _fewest_edits(wanted: np.ndarray, body: np.ndarray, begins: np.ndarray, ends: np.ndarray, low: np.ndarray,
+                  width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the best alignment of each whole passage ends, and its edits.
+
+    Only the band of cells is filled in which a passage begins at one of `width` places from `low`.
+    """
+    steps = np.arange(width, dtype=np.int32)
+    at = low[:, None] + steps
+    row = np.zeros(at.shape, np.int32)
+    for i in range(wanted.shape[1]):
+        place = at + i
+        differs = (body[np.clip(place, 0, len(body) - 1)] != wanted[:, i:i + 1]) | (place < begins[:, None]) | (place >= ends[:, None])
+        new = row + differs
+        new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+    best = row.argmin(axis=1)
+    return low + wanted.shape[1] + best, row[np.arange(len(row)), best]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:

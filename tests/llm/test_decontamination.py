@@ -1,6 +1,7 @@
 """Benchmark passages planted in made-up documents, whole, edited and in part."""
 
 import random
+import time
 
 from quotehouse.llm.decontamination import drop_contaminated, find_passages
 
@@ -54,6 +55,16 @@ def test_excerpts_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 1000) for i, _ in docs}
 
 
+def test_ruled_lines_cost_no_more_than_text(spark):
+    """A made-up item with ruled lines, against a million dashes and against its own text."""
+    item = f"{'-' * 120}\nThe quick survey of seven rivers took most of the year, said the report.\n{'=-' * 60}"
+    docs = spark.createDataFrame([(1, "-" * 1_000_000), (2, "=-" * 500_000), (3, f"{'-' * 5000} {item} {'-' * 5000}")],
+                                 "doc_id long, text string")
+    begun = time.monotonic()
+    found = find_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {3} and time.monotonic() - begun < 30
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
