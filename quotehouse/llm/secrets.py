@@ -40,9 +40,10 @@ RULES = (
     # A run of 32 or more digits is always the whole of a longest run.
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # Bounds keep the search linear in texts where a match could start at every character.
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", version=2),
     Rule("service_token", r"\b(?:gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
-    Rule("url_password", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@", 0, 1),
+    Rule("url_password", r"[a-z][a-z0-9+.-]{0,30}://[^\s/:@]+:[^\s/:@]+@", 0, 1, 2),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
