@@ -44,9 +44,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     lines = (messages.select("message_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n", "line"))
              .select("message_id", "n", F.length(F.regexp_replace(marks, " ", "")).alias("level"),
                      F.expr("substring(line, length(regexp_extract(line, '^((?:>[ ]?)*)', 1)) + 1)").alias("body"))
-             .where(~F.col("body").rlike(ATTRIBUTION)))
-    # A passage is a run of lines of one level: its lines have equal differences of the two ranks.
+             .withColumn("blank", F.trim("body") == ""))
     all_lines = Window.partitionBy("message_id").orderBy("n")
+    # An attribution line belongs to the deeper quotation below it, next to it or after a blank line.
+    below = F.when(F.lead("blank").over(all_lines), F.greatest(F.lead("level").over(all_lines), F.lead("level", 2).over(all_lines))
+                   ).otherwise(F.lead("level").over(all_lines))
+    attributes = F.col("body").rlike(ATTRIBUTION) & F.coalesce(F.col("below") > F.col("level"), F.lit(False))
+    lines = lines.withColumn("below", below).where(~attributes)
+    # A passage is a run of lines of one level: its lines have equal differences of the two ranks.
     level_lines = Window.partitionBy("message_id", "level").orderBy("n")
     runs = lines.withColumn("run", F.row_number().over(all_lines) - F.row_number().over(level_lines))
     passages = runs.groupBy("message_id", "level", "run").agg(

@@ -24,6 +24,15 @@ def test_partial_quotes_and_quoted_attributions(spark):
     assert found == {1: None, 2: 1, 3: 2, 4: None, 5: None, 6: 3}
 
 
+def test_own_lines_that_look_like_attributions_stay(spark):
+    rows = [(1, at(0), "ann", "On liberty Mill wrote this:\nover himself the individual is sovereign."),
+            (2, at(1), "bob", "True.\n\nOn Monday ann wrote:\n\n> On liberty Mill wrote this:\n> over himself the individual is sovereign."),
+            (3, at(2), "eve", "> True.\nOn Monday bob wrote:")]
+    messages = spark.createDataFrame(rows, "message_id long, sent_at timestamp, author string, text string")
+    found = {r.message_id: (r.parent_id, r.text) for r in conversations_from_quotes(messages).collect()}
+    assert found == {1: (None, rows[0][3]), 2: (1, "True."), 3: (2, "On Monday bob wrote:")}
+
+
 def test_replies_are_linked_and_ordered(spark):
     rows = [
         (10, at(0), "ann", "Shall we meet?\nAt  noon."),
