@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-import tempfile
 import zlib
 from collections.abc import Iterator
 
@@ -34,7 +33,9 @@ END_OF_DOCUMENT = 0
 BLOCK_TOKENS = 1 << 20
 STREAMS = 4096
 CHECKPOINT_STEPS = 64
-CACHE_PIECES = 500_000
+# Bytes of memory for the pieces that an encoder remembers.
+CACHE_BYTES = 96 << 20
+_PIECE_OVERHEAD = 200
 
 _HEADER = struct.Struct("<4sIQIIQ")
 _MAGIC = b"RTB1"
@@ -52,15 +53,16 @@ class PieceEncoder:
     them in one call as lines of one text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.line_feed = self._ids("\n")
         self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -68,13 +70,14 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self._pieces(t) for t in texts]
-        if len(self.known) > CACHE_PIECES:
+        if self.size > CACHE_BYTES // 2:
             # Pieces still in use move over from the older half when they are met again.
-            self.known, self.older = {}, self.known
+            self.known, self.older, self.size = {}, self.known, 0
         fresh = set().union(*cut).difference(self.known)
         for piece in fresh & self.older.keys():
             self.known[piece] = self.older[piece]
         self._learn([p for p in fresh if p not in self.known])
+        self.size += sum(_PIECE_OVERHEAD + len(p) + len(self.known[p]) for p in fresh)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def _learn(self, fresh: list[str]) -> None:
@@ -193,7 +196,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
 
     A null text counts as empty and has only the end id. Documents are ordered by id, nulls
     first; rows that share an id are kept, ordered by text. An empty table gives empty files.
-    `path` must not exist. Executors read `tokenizer_file` from the copy that Spark ships.
+    `path` must not exist. Executors get the contents of `tokenizer_file` from Spark.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -204,10 +207,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
 
     def encoder() -> PieceEncoder:
         if number not in _encoders:
-            with tempfile.NamedTemporaryFile("w", suffix=".json", encoding="utf-8") as copy:
-                copy.write(tokenizer.value)
-                copy.flush()
-                _encoders[number] = PieceEncoder(copy.name)
+            _encoders[number] = PieceEncoder(tokenizer.value)
         return _encoders[number]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ def test_pieces_encode_like_whole_texts():
     rng = random.Random(3)
     texts = [t or "" for t in ODD_TEXTS]
     texts += ["".join(rng.choices(" \n\tab1.'é", k=rng.randrange(1, 40))) for _ in range(2000)]
-    found = PieceEncoder(TOKENIZER).encode(texts)
+    found = PieceEncoder(open(TOKENIZER, encoding="utf-8").read()).encode(texts)
     for text, ids in zip(texts, found):
         assert np.frombuffer(ids, "<u4").tolist() == whole_ids(text)[:-1], repr(text)
 
