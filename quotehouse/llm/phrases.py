@@ -35,8 +35,6 @@ ABSORBED_PERCENT = 50
 
 # Words whose phrases one task sorts at a time.
 WORDS_PER_ROUTE = 500_000
-# Bytes of text whose phrases are counted together before they are dealt.
-CHUNK_BYTES = 1 << 20
 
 NO_LANGUAGE = "und"
 
@@ -53,7 +51,7 @@ def _read_words(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Per chunk of texts: folded bytes, word starts and ends, text of each word, word keys,
     and whether each word has the next one in its piece."""
     salts = np.asarray(batch.column("salt")).astype(np.uint64)
-    for first, _, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
+    for first, _, data, offsets in text_chunks(batch.column("text")):
         starts, ends, counts = word_places(data, offsets, _BETWEEN)
         if not len(starts):
             continue
@@ -105,10 +103,11 @@ def _deal_phrases(longest: int, routes: int):
                 route, columns, counts = route[order], columns[:, order], counts[order]
                 begins = np.flatnonzero(np.diff(route, prepend=np.uint64(routes)))
                 ends = np.append(begins[1:], len(route))
+                codec = pa.Codec("zstd", 1)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(route[begins].astype(np.int64)),
-                    pa.array([columns[:, b:e].tobytes() + counts[b:e].tobytes()
-                              for b, e in zip(begins.tolist(), ends.tolist())], pa.binary())], ["route", "block"])
+                    pa.array(route[begins].astype(np.int64)), pa.array(ends - begins),
+                    pa.array([codec.compress(columns[:, b:e].tobytes() + counts[b:e].tobytes(), asbytes=True)
+                              for b, e in zip(begins.tolist(), ends.tolist())], pa.binary())], ["route", "n", "block"])
     return run
 
 
@@ -160,8 +159,9 @@ def _sort_routes(longest: int, least: int):
     """Counts the phrases of one route after another; the blocks come ordered by route."""
     width = 8 * longest + 4
 
-    def counted(blocks: list[bytes]) -> pa.RecordBatch:
-        sizes = [len(b) // width for b in blocks]
+    def counted(packed: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        sizes = [n for n, _ in packed]
+        blocks = [pa.decompress(b, n * width, "zstd", asbytes=True) for n, b in packed]
         words = np.concatenate([np.frombuffer(b, np.uint64, longest * n).reshape(longest, n)
                                 for b, n in zip(blocks, sizes)], axis=1)
         counts = np.concatenate([np.frombuffer(b, np.uint32, n, 8 * longest * n) for b, n in zip(blocks, sizes)])
@@ -178,7 +178,7 @@ def _sort_routes(longest: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, blocks = None, []
         for batch in batches:
-            for route, block in zip(batch.column("route").to_pylist(), batch.column("block").to_pylist()):
+            for route, *block in zip(*(batch.column(c).to_pylist() for c in ("route", "n", "block"))):
                 if route != current and blocks:
                     yield counted(blocks)
                     blocks = []
@@ -204,7 +204,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, t
                   .groupBy("lang", "word", "key").agg(F.sum("f").alias("f")), "phrase-words")
     total = words.agg(F.sum("f")).first()[0] or 0
     blocks = (texts.select("salt", "text")
-              .mapInArrow(_deal_phrases(longest, -(-total // WORDS_PER_ROUTE) or 1), "route long, block binary")
+              .mapInArrow(_deal_phrases(longest, -(-total // WORDS_PER_ROUTE) or 1), "route long, n long, block binary")
               .repartition("route").sortWithinPartitions("route"))
     return words, stage(blocks.mapInArrow(_sort_routes(longest, least), "words array<long>, f long"), "phrases")
 
