@@ -191,7 +191,7 @@ def _fewest_edits(wanted: np.ndarray, body: np.ndarray, begins: np.ndarray, ends
     row = np.zeros(at.shape, np.int32)
     for i in range(wanted.shape[1]):
         place = at + i
-        differs = (body[np.clip(place, 0, len(body) - 1)] != wanted[:, i:i + 1]) | (place < begins[:, None]) | (place >= ends[:, None])
+        differs = (body.take(place, mode="clip") != wanted[:, i:i + 1]) | (place < begins[:, None]) | (place >= ends[:, None])
         new = row + differs
         new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
         row = np.minimum.accumulate(new - steps, axis=1) + steps
