@@ -189,5 +189,6 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     wanted = (taken.join(sizes.groupBy("doc_id").agg(F.sum("size").alias("size")), "doc_id")
               .where(2 * F.col("n") >= F.col("size")).groupBy(F.col("doc_id").alias("mix_key"))
               .agg(F.count("*").cast("int").alias("mix_copies")))
-    return (docs.withColumn("mix_key", key).join(wanted.hint("shuffle_hash"), "mix_key")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(docs.columns))
+    # The row is packed, so that its columns may have any name.
+    return (docs.select(F.struct(*docs.columns).alias("row"), key.alias("mix_key")).join(wanted.hint("shuffle_hash"), "mix_key")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*"))

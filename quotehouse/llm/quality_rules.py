@@ -181,5 +181,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents whose text passes, with their columns unchanged."""
-    return judge(docs, result="quality_of_text").where("quality_of_text.kept").select(docs.columns)
+    """The documents whose text passes, with their columns unchanged.
+
+    Null and empty texts are dropped, and repeated rows are kept or dropped together.
+    """
+    result = "quality_of_text"
+    while result in docs.columns:
+        result += "_"
+    return judge(docs, result=result).where(F.col(result)["kept"]).select(docs.columns)
