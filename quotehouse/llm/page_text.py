@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -329,8 +328,10 @@ def fit_trees(spark: SparkSession, n_pages: int = TRAINING_PAGES) -> list[tuple[
             parser.close()
             features.append(block_features(parser.blocks))
             labels += map(float, parser.main)
-        rows = pd.DataFrame({"x": [r.astype(float).tolist() for r in np.concatenate(features)], "label": labels})
-        data = spark.createDataFrame(rows, "x array<double>, label double").select(
+        x = np.concatenate(features)
+        ends = np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)
+        rows = pa.table({"x": pa.ListArray.from_arrays(pa.array(ends), pa.array(x.ravel())), "label": labels})
+        data = spark.createDataFrame(rows).select(
             array_to_vector("x").alias("features"), "label").cache()
         model = GBTClassifier(maxIter=16, maxDepth=5, stepSize=0.5, maxBins=16, seed=3).fit(data)
         data.unpersist()
