@@ -186,12 +186,14 @@ def _fewest_edits(wanted: np.ndarray, body: np.ndarray, begins: np.ndarray, ends
 
     Only the band of cells is filled in which a passage begins at one of `width` places from `low`.
     """
+    places = low[:, None] + np.arange(wanted.shape[1] + width - 1)
+    inside = (places >= begins[:, None]) & (places < ends[:, None])
+    # No byte of a text in UTF-8 is 255.
+    near = np.where(inside, body.take(places, mode="clip"), np.uint8(255))
     steps = np.arange(width, dtype=np.int32)
-    at = low[:, None] + steps
-    row = np.zeros(at.shape, np.int32)
+    row = np.zeros((len(low), width), np.int32)
     for i in range(wanted.shape[1]):
-        place = at + i
-        differs = (body.take(place, mode="clip") != wanted[:, i:i + 1]) | (place < begins[:, None]) | (place >= ends[:, None])
+        differs = near[:, i:i + width] != wanted[:, i:i + 1]
         new = row + differs
         new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
         row = np.minimum.accumulate(new - steps, axis=1) + steps
