@@ -11,9 +11,10 @@ reaches a threshold; linked documents form groups, and one document of each grou
 3. Two classes that match in at least `t` of `n` shared postings must meet in the rarest
    `n - t + 1` of them. Only this prefix is merged into candidate families.
 4. Inside a family, coordinate matches are counted and pairs above the match threshold are
-   confirmed on their full shingle sets. A large family is cut into blocks, and each pair of
-   blocks is one task of bounded size; a task returns only the links that connect its
-   classes, never all pairs.
+   confirmed on their full shingle sets. A large family is cut into blocks, compared two at a
+   time, which bounds the size of a task. All blocks meet the first one, and then only the
+   classes outside the family's largest group so far meet the others. A task returns only the
+   links that connect its classes, never all pairs.
 
 The match threshold follows from the similarity asked for: a pair exactly at it has fewer equal
 coordinates at most MISSED of the time; more similar pairs are missed less often.
@@ -95,44 +96,30 @@ def linked_sets(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> li
 
     Pairs need `least_matches` equal coordinates, then `percent` of their union in common.
     """
-    n = len(sets)
     sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
     joined = np.concatenate(sets)
-    marks = signatures(joined, sizes)
-    matches = np.zeros((n, n), np.uint8)
-    for j in range(COORDINATES):
-        matches += marks[:, j][:, None] == marks[:, j][None, :]
-    near = matches >= least_matches(percent)
-    if near.sum() == n:
-        return []
-    _, codes, counts = np.unique(joined, return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(n), sizes)
-    shared = counts[codes] > 1
-    owner, codes = owner[shared], codes[shared]
-    _, codes = np.unique(codes, return_inverse=True)
-    common = np.zeros((n, n), np.float64)
-    order = np.argsort(codes, kind="stable")
-    owner, codes = owner[order], codes[order]
-    step = max(1, (8 << 20) // n)  # columns of a 0/1 table of 8 million cells
-    for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, step):
-        a, b = np.searchsorted(codes, [first, first + step])
-        table = np.zeros((n, step), np.float32)
-        table[owner[a:b], codes[a:b] - first] = 1
-        common += table @ table.T
-    union = sizes[:, None] + sizes[None, :] - common
-    near &= 100 * common >= percent * union
-    links, seen = [], np.zeros(n, bool)
-    for root in range(n):
-        if seen[root]:
-            continue
-        seen[root] = True
-        reached = [root]
-        while reached:
+    marks, least = signatures(joined, sizes), least_matches(percent)
+    _, codes = np.unique(joined, return_inverse=True)
+    own = np.zeros(len(codes), bool)
+    links, left = [], np.arange(len(sets))
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
             node = reached.pop()
-            fresh = np.flatnonzero(near[node] & ~seen)
-            seen[fresh] = True
+            likely = left[np.count_nonzero(marks[left] == marks[node], axis=1) >= least]
+            if not len(likely):
+                continue
+            n = sizes[likely]
+            firsts = np.cumsum(n) - n
+            mine = codes[starts[node]:starts[node] + sizes[node]]
+            own[mine] = True
+            common = np.add.reduceat(own[codes[np.repeat(starts[likely] - firsts, n) + np.arange(n.sum())]], firsts, dtype=np.int64)
+            own[mine] = False
+            fresh = likely[100 * common >= percent * (sizes[node] + n - common)]
             links += [(node, x) for x in fresh.tolist()]
             reached += fresh.tolist()
+            left = np.setdiff1d(left, fresh, assume_unique=True)
     return links
 
 
@@ -157,9 +144,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), body])
             part = batch.slice(first, end - first)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("class_id"), part.column("family"), part.column("blocks"),
-                 shingles.cast(pa.binary())], names=["class_id", "family", "blocks", "shingles"])
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], shingles.cast(pa.binary())],
+                                             names=[*part.schema.names[:-1], "shingles"])
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -182,8 +168,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("marks").alias("marks")), "classes")
     families = _candidate_families(classes, least_matches(percent))
-    links = _confirmed_links(docs, families, percent)
-    groups = connected_components(links)
+    groups = _linked_groups(docs, families, percent)
     labels = (classes.select("set_a", "set_b", "class_id")
               .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
               .select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id")))
@@ -219,22 +204,58 @@ def _candidate_families(classes: DataFrame, matches: int) -> DataFrame:
         "class_id", "family", "blocks", "n_shingles")
 
 
-def _confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links between classes whose full shingle sets are similar enough."""
+def _linked_groups(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Groups (node, component) of classes that links join: their full shingle sets are similar enough."""
     families = stage(families, "members")
-    total = families.agg(F.coalesce(F.sum(F.col("n_shingles") + 200), F.lit(0))).first()[0]
+    block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
+    links = _compared(docs, families.select("*", block.alias("block"), F.lit(1).alias("open")), percent)
+    groups = stage(connected_components(links), "groups")
+    large = families.where("blocks > 2")
+    if large.isEmpty():
+        return groups
+    rest = stage(_left_to_compare(large, groups), "left")
+    if rest.isEmpty():
+        return groups
+    return connected_components(_compared(docs, rest, percent).union(groups))
+
+
+def _left_to_compare(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of families whose blocks have met the first one, but not each other, in new blocks.
+
+    A family's largest group so far needs no more links inside it. The other members come into
+    the first, open blocks. A family without others has no rows.
+    """
+    members = stage(large.drop("blocks").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+                    .withColumn("component", F.coalesce("component", "class_id")), "compared")
+    largest = (members.groupBy("family", "component").count()
+               .groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    members = members.join(largest, "family").withColumn("other", F.col("component") != F.col("largest"))
+    blocks = [F.ceil(F.sum(F.when(part, F.col("n_shingles") + 200)) / BLOCK_SHINGLES).cast("int")
+              for part in (F.col("other"), ~F.col("other"))]
+    sizes = members.groupBy("family").agg(blocks[0].alias("open"), blocks[1].alias("closed")).where("open > 0")
+    number = F.xxhash64("class_id")
+    return members.join(sizes, "family").select(
+        "class_id", "family", (F.col("open") + F.col("closed")).alias("blocks"), "n_shingles",
+        F.when(F.col("other"), F.pmod(number, "open")).otherwise(F.pmod(number, "closed") + F.col("open"))
+        .cast("int").alias("block"), "open")
+
+
+def _compared(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links found where each member's block meets the family's `open` first blocks, and those all blocks."""
+    total = members.agg(F.coalesce(F.sum(F.col("n_shingles") + 200), F.lit(0))).first()[0]
     packs = total // BLOCK_SHINGLES + 1
     # Texts stream past a hash table of the wanted ids, so they are moved once and not sorted.
-    wanted = families.select(F.col("class_id").alias("doc_id"), "class_id", "family", "blocks")
-    sets = docs.join(wanted.hint("shuffle_hash"), "doc_id").select(
-        "class_id", "family", "blocks", "text").mapInArrow(
-        _sets, "class_id long, family long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    # Small families share a unit of work; a large one has a unit for each pair of blocks.
+    wanted = members.select(F.col("class_id").alias("doc_id"), "class_id", "family", "blocks", "block", "open")
+    kept = ["class_id", "family", "blocks", "block", "open"]
+    sets = docs.join(wanted.hint("shuffle_hash"), "doc_id").select(*kept, "text").mapInArrow(
+        _sets, "class_id long, family long, blocks int, block int, open int, shingles binary")
+    met = F.when(F.col("block") < F.col("open"), F.col("blocks")).otherwise(F.col("open"))
+    others = F.filter(F.sequence(F.lit(0), met - 1), lambda other: other != F.col("block"))
+    # Small families share a unit of work; a large one has a unit for each pair of blocks that meet.
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(
         F.pmod(F.xxhash64("family"), F.lit(packs)).alias("unit"), F.lit(-1).alias("i"), F.lit(-1).alias("j")
-    ))).otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.col("family").alias("unit"), F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))))
+    ))).otherwise(F.transform(others, lambda other: F.struct(
+        F.col("family").alias("unit"), F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))))
     units = sets.withColumn("p", F.explode(pairs)).select(
         "p.unit", "p.i", "p.j", "class_id", "family", "shingles")
     return stage(units.groupBy("unit", "i", "j").applyInPandas(_confirm(percent), "a long, b long"), "links")

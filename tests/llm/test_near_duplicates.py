@@ -97,3 +97,19 @@ def test_components(spark, edges):
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     nodes = {x for e in edges for x in e}
     assert found == {x: (x if len(edges) < 2 else 0 if x <= 40 else 70) for x in nodes}
+
+
+def test_groups_of_one_large_family_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr("quotehouse.llm.near_duplicates.BLOCK_SHINGLES", 3000)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(130)]
+    # Chains of texts that drift apart: neighbours are linked, and the two chains share most of their words.
+    rows, chains = [], [list(words), [*words[:100], *(f"v{i}" for i in range(30))]]
+    for i in range(90):
+        chain = chains[i % 3 == 0]
+        chain[rng.randrange(90)] = f"x{i}"
+        rows.append((rng.randrange(10**6) * 100 + i, " ".join(chain)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r[0]: tuple(r[1:]) for r in near_duplicate_groups(docs).collect()}
+    assert found == brute_force(rows)
+    assert 1 < len({r[1] for r in found.values()}) < len(rows)
