@@ -10,7 +10,7 @@ so it can go as soon as the version it replaced has expired.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +66,7 @@ class VersionedHistory:
     def _moment(name: str) -> dt.datetime:
         return _EPOCH + int(name[3:]) * _MICROSECOND
 
-    def merge(self, batch: DataFrame, moment: dt.datetime, dates: Sequence[dt.date | None] | None = None) -> None:
+    def merge(self, batch: DataFrame, moment: dt.datetime, dates: Mapping[dt.date | None, int] | None = None) -> None:
         """Merge a batch and keep the version that it replaces."""
         name = self._name(moment)
         if self._kept()[-1:] >= [name]:

@@ -16,7 +16,8 @@ from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, RAW_COLUMNS, RAW_SC
 from quotehouse.session import file_stamps, timestamp_literal, utc
 from quotehouse.sources.csv import land_raw, load_csv, read_detail_csv, read_landing, write_csv
 from quotehouse.sources.envelope import classify_responses, unnest_responses
-from quotehouse.tables import catalog
+from quotehouse.tables import catalog, history
+from quotehouse.tables.compaction import append_rows
 from quotehouse.tables.history import (
     publish,
     read_history,
@@ -162,6 +163,26 @@ def test_upsert_twice_equals_once_and_order_free(spark, scratch):
     assert a == b == c
 
 
+def test_late_rows_are_merged_without_shuffling_the_stored_ones(spark, scratch, monkeypatch):
+    target, whole = _history(spark, os.path.join(scratch, "a")), _history(spark, os.path.join(scratch, "b"))
+    late = rows(spark, [quote("corr", "KOSPI", 130, T2, date=D2), quote("late", "KOSPI", 1, T1, date=D2),
+                        quote("stale", "KOSPI", 1, dt.datetime(2000, 1, 1), date=D2), quote(None, "KOSPI", 5, T2, date=None)])
+    for path in (target, whole):
+        upsert(spark, _batch(spark), path)
+        # A repeated row that was appended later must still be collapsed.
+        append_rows(_batch(spark).where(F.col("basDt").isNull()), path)
+    monkeypatch.setattr(history, "LATE_BYTES", 0)
+    assert history.late_dates(spark, target, {D2: 3, None: 1}) == [D2]
+    upsert(spark, late, target)
+    upsert(spark, late, target)
+    assert history.late_dates(spark, target, {D2: 3, None: 1}) in ([D2, None], [None, D2])
+    monkeypatch.setattr(history, "LATE_ROWS", 0)
+    upsert(spark, late, whole)
+    assert as_set(read_history(spark, target), DETAIL_COLUMNS) == as_set(read_history(spark, whole), DETAIL_COLUMNS)
+    stored = history.merge_late(read_history(spark, target), late)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in stored and "broadcast" in stored
+
+
 def test_empty_batch_changes_nothing(spark, scratch):
     target = _history(spark, scratch)
     before = file_stamps(spark, target)
