@@ -11,7 +11,7 @@ from quotehouse.functions.text import decimal_from_text, integer_from_text, pars
 from quotehouse.operators.batch import EmptyBatchError, market_totals, require_rows, row_count
 from quotehouse.operators.conform import MalformedBatchError, to_detail, value_rejects
 from quotehouse.operators.latest import latest_per_key
-from quotehouse.plans.warehouse import rewrite_audit, rows_of_run, runs_in_order
+from quotehouse.plans.warehouse import rewrite_audit, rows_of_run, runs_in_order, stored_by_run
 from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from quotehouse.session import file_stamps, timestamp_literal, utc
 from quotehouse.sources.csv import land_raw, load_csv, read_detail_csv, read_landing, write_csv
@@ -597,3 +597,21 @@ def test_runs_in_a_repeated_clock_hour_stay_apart(spark):
     stamps = [dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)]
     batch = rows(spark, [quote("a", "KOSPI", i, t) for i, t in enumerate(stamps)])
     assert [rows_of_run(batch, s).first()["clpr"] for s, _ in runs_in_order(batch)] == [0, 1]
+
+
+def test_a_run_is_read_without_the_other_runs(spark, scratch):
+    path = os.path.join(scratch, "runs")
+    stored = stored_by_run(rows(spark, [quote("a", "KOSPI", 1, T1), quote("b", "KOSPI", 2, T2), quote("c", "KOSPI", 3, None)]), path)
+    # Without its folder, the run of T2 can't be read any more; the others don't need it.
+    first, second, unstamped = [s for s, _ in runs_in_order(stored)]
+    os.rename(f"{path}/run={second}", f"{scratch}/moved")
+    assert [[r["clpr"] for r in rows_of_run(stored, s).collect()] for s in (first, unstamped)] == [[1], [3]]
+    assert rows_of_run(stored, None).columns == DETAIL_COLUMNS
+
+
+def test_rewrite_audit_follows_a_date_through_its_runs(spark, scratch):
+    rows(spark, [quote("a", "KOSPI", 1, T1, D2)]).write.parquet(os.path.join(scratch, "quote_history.parquet"))
+    runs = [quote("a", "KOSPI", 2, T1), quote("b", "KOSPI", 2, T2), quote("a", "KOSPI", 3, T2), quote("c", "KOSPI", 3, None), quote("c", "KOSPI", 3, None, D2)]
+    rows(spark, runs).write.parquet(os.path.join(scratch, "quote_batches.parquet"))
+    got = {tuple(r) for r in rewrite_audit(spark, scratch).collect()}
+    assert got == {(T1, D1, 0, 1), (T2, D1, 1, 2), (None, D1, 2, 3), (None, D2, 1, 2)}
