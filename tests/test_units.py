@@ -163,6 +163,17 @@ def test_upsert_twice_equals_once_and_order_free(spark, scratch):
     assert a == b == c
 
 
+def test_a_merge_shuffles_its_rows_once(spark, monkeypatch):
+    stored = rows(spark, [quote(f"n{i}", "KOSPI", i, T1, date=d) for i in range(9) for d in (D1, D2, None)])
+    batch = rows(spark, [quote(f"n{i % 12}", "KOSPI", i, T2, date=D1) for i in range(30)] + [quote(None, None, 1, None, date=None)] * 2)
+    expected = as_set(latest_per_key(stored.unionByName(batch)))
+    for task_rows in (history.TASK_ROWS, 4):
+        monkeypatch.setattr(history, "TASK_ROWS", task_rows)
+        merged = history.merge_whole(stored, batch, {D1: 30, None: 2})
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert as_set(merged) == expected and merged.count() == len(expected)
+
+
 def test_late_rows_are_merged_without_shuffling_the_stored_ones(spark, scratch, monkeypatch):
     target, whole = _history(spark, os.path.join(scratch, "a")), _history(spark, os.path.join(scratch, "b"))
     late = rows(spark, [quote("corr", "KOSPI", 130, T2, date=D2), quote("late", "KOSPI", 1, T1, date=D2),
