@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from quotehouse.plans import warehouse
 from quotehouse.schema import DETAIL_COLUMNS, DETAIL_SCHEMA
 from quotehouse.session import file_stamps, list_children, move, read_table, utc
+from quotehouse.tables import history as history_table
 from quotehouse.tables.compaction import append_rows, date_files, join_files
 from quotehouse.tables.history import read_history, recover, replaced_root, upsert, write_history
-from quotehouse.tables.versions import VersionedHistory
+from quotehouse.tables.versions import VersionedHistory, late_root
 from tests.support import data_dir, diff, duck_rows, same_rows, spark_rows
 
 
@@ -51,6 +52,34 @@ def test_versions_stay_readable_until_they_expire(spark, scratch):
     assert [closes(history.read(v)) for v in history.versions()] == [found[-1][1]]
 
 
+def test_late_rows_leave_their_dates_alone_until_many_have_gathered(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history_table, "LATE_BYTES", 0)
+    monkeypatch.setattr(history_table, "LATE_ROWS", 4)
+    target = os.path.join(scratch, "history")
+    write_history(quotes(spark, [("a", 1, 1, 1), ("a", 1, 1, 1), ("b", 1, 1, 2)]), target)
+    history = VersionedHistory(spark, target)
+    history.merge(quotes(spark, [("c", 1, 2, 1), ("c", 1, 2, 2)]), utc(2025, 1, 2))
+    stamps = file_stamps(spark, target)
+    # One newer row, one older than the stored one, one of a new name, and one of a new date.
+    history.merge(quotes(spark, [("a", 3, 3, 1), ("b", 9, None, 2), ("d", 3, 3, 2), ("e", 3, 3, 3)]), utc(2025, 1, 3))
+    assert stamps.items() <= file_stamps(spark, target).items()
+    history.merge(quotes(spark, [("a", 4, 4, 1)]), utc(2025, 1, 4))
+    assert stamps.items() <= file_stamps(spark, target).items()
+    history.merge(quotes(spark, [("c", 5, 5, 2)]), utc(2025, 1, 5))
+    expected = [[("a", 1), ("a", 1), ("b", 1)], [("a", 1), ("b", 1), ("c", 1), ("c", 1)],
+                [("a", 3), ("b", 1), ("c", 1), ("c", 1), ("d", 3), ("e", 3)],
+                [("a", 4), ("b", 1), ("c", 1), ("c", 1), ("d", 3), ("e", 3)],
+                [("a", 4), ("b", 1), ("c", 1), ("c", 5), ("d", 3), ("e", 3)]]
+    for reader in (history, VersionedHistory(spark, target)):
+        assert [closes(reader.read(v)) for v in reader.versions()] == expected
+    assert closes(read_history(spark, target)) == expected[-1] and len(list_children(spark, late_root(target))) == 3
+    history.merge(quotes(spark, [("a", 6, 6, 2)]), utc(2025, 1, 6), settle=True)
+    assert closes(read_history(spark, target)) == sorted([*expected[-1], ("a", 6)])
+    history.expire(utc(2025, 1, 9), dt.timedelta(days=3))
+    assert [closes(history.read(v)) for v in history.versions()] == [expected[-1], sorted([*expected[-1], ("a", 6)])]
+    assert not [n for n in list_children(spark, late_root(target)) if n.startswith("at-")]
+
+
 def test_a_date_moved_away_by_a_stopped_run_comes_back(spark, scratch):
     target = os.path.join(scratch, "history")
     write_history(quotes(spark, [("a", 1, 1, 1), ("b", 1, 1, 2)]), target)
